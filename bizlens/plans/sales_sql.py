@@ -306,3 +306,9 @@ SELECT region, COUNT(*) AS weeks, COUNT(*) FILTER (WHERE is_anomaly) AS anomalie
   arg_max(zscore, (ABS(zscore), -epoch(week))) FILTER (WHERE is_anomaly) AS top_zscore
 FROM flags GROUP BY region
 """
+
+WEEKLY_SALES_STREAM_SQL = CLEAN_LINES_SQL + """
+SELECT region, CAST(date_trunc('week', order_date) + INTERVAL 6 DAY AS DATE) AS week,
+       CAST(COALESCE(SUM(sales_dec), 0) AS DOUBLE) AS sales, COUNT(*) AS lines
+FROM lines GROUP BY 1, 2
+"""
