@@ -17,15 +17,24 @@ def level_name(level: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", str(level).lower()).strip("_")
 
 
+def _kept_levels(levels: Sequence[str], drop_first: bool) -> list[str]:
+    ordered = sorted(levels)
+    return ordered[1:] if drop_first else ordered
+
+
+def dummy_names(col: str, levels: Sequence[str], drop_first: bool = True) -> list[str]:
+    """Names of the dummies :func:`dummy_columns` makes, in the same order."""
+    return [f"{col}_{level_name(lv)}" for lv in _kept_levels(levels, drop_first)]
+
+
 def dummy_columns(col: str, levels: Sequence[str], drop_first: bool = True) -> dict[str, Column]:
     """0/1 columns ``<col>_<level>`` for the sorted levels, the first dropped.
 
     A null value gives zeros in every dummy.
     """
-    ordered = sorted(levels)
-    keep = ordered[1:] if drop_first else ordered
     return {
-        f"{col}_{level_name(lv)}": F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0)) for lv in keep
+        f"{col}_{level_name(lv)}": F.coalesce((F.col(col) == F.lit(lv)).cast("int"), F.lit(0))
+        for lv in _kept_levels(levels, drop_first)
     }
 
 

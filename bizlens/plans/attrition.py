@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bizlens.operators import aggregates as agg
 from bizlens.operators import metrics, models, profiling
 from bizlens.operators.features import balanced_weights as add_balanced_weights
-from bizlens.operators.features import dummy_columns, scaling_stats, seeded_split, standardize
+from bizlens.operators.features import dummy_columns, dummy_names, scaling_stats, seeded_split, standardize
 from bizlens.operators.cleaning import column_means
 from bizlens.plans.workspace import new_run_dir
 from bizlens.sources.tables import read_table
@@ -44,7 +44,7 @@ LEVELS = {
     "marital_status": ["Divorced", "Married", "Single"],
     "over_time": ["No", "Yes"],
 }
-DUMMIES = [name for c, lv in LEVELS.items() for name in dummy_columns(c, lv).keys()]
+DUMMIES = [name for c, lv in LEVELS.items() for name in dummy_names(c, lv)]
 FEATURES = NUMERIC + DUMMIES
 
 
