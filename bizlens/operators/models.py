@@ -23,6 +23,9 @@ VECTOR = "_features"
 
 # MLlib's deepest tree; used where the analysis grows trees without a depth limit.
 MAX_TREE_DEPTH = 30
+# Per-executor memory for node statistics: deep trees split many nodes per pass
+# instead of one pass per small group of nodes.
+TREE_MEMORY_MB = 2048
 
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -39,7 +42,8 @@ def fit_forest_regressor(train: DataFrame, features: Sequence[str], target: str,
     """Bagged regression trees considering every feature at each split."""
     rf = RandomForestRegressor(
         featuresCol=VECTOR, labelCol=target, numTrees=trees, featureSubsetStrategy="all",
-        maxDepth=max_depth, minInstancesPerNode=1, maxBins=64, seed=seed, subsamplingRate=1.0, bootstrap=True,
+        maxDepth=max_depth, minInstancesPerNode=1, maxBins=32, seed=seed, subsamplingRate=1.0, bootstrap=True,
+        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
     )
     return rf.fit(assemble(train, features))
 
@@ -63,7 +67,8 @@ def fit_forest_classifier(train: DataFrame, features: Sequence[str], label: str,
     """Weighted random forest, Gini impurity, square-root features per split."""
     rf = RandomForestClassifier(
         featuresCol=VECTOR, labelCol=label, weightCol=weight, numTrees=trees, featureSubsetStrategy="sqrt",
-        impurity="gini", maxDepth=max_depth, maxBins=64, seed=seed,
+        impurity="gini", maxDepth=max_depth, maxBins=32, seed=seed,
+        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
     )
     return rf.fit(assemble(train, features))
 
