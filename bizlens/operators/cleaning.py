@@ -137,28 +137,36 @@ def impute_mode(
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c]).cast(T.StringType())) for c in cols})
 
 
-def clean_order_lines(lines: DataFrame) -> DataFrame:
+def clean_order_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Raw order lines to the cleaned line table.
 
     Both dates are parsed day-first (unparseable text becomes null), lines
     without an order date are dropped, NaN sales become null, exact repeats
     are kept once and year, month and quarter of the order date are added.
-    Repeated lines share their ``row_id``, so deduplicating on it shuffles a
-    single bigint key instead of every column.  The filter runs before the
-    shuffle so dropped lines never cross the network.
+
+    ``columns`` restricts the output to the columns a job needs (plus
+    ``row_id`` and ``order_date``), so only those are read and shuffled.
+    Repeats are removed with a hash ``DISTINCT`` over the kept columns: exact
+    copies share every value and distinct lines differ in ``row_id``, so the
+    result is the same as deduplicating whole rows.  The filter runs before
+    the shuffle and the partial aggregate drops copies map-side.
     """
-    parsed = lines.withColumns(
+    raw_cols = [c for c in CLEAN_LINE_COLUMNS if c in lines.columns]
+    if columns is not None:
+        wanted = {"row_id", "order_date", *columns}
+        raw_cols = [c for c in raw_cols if c in wanted]
+    parsed = lines.select(*raw_cols).withColumns(
         {
-            "order_date": parse_day_first("order_date"),
-            "ship_date": parse_day_first("ship_date"),
-            "sales": nan_to_null("sales"),
+            name: expr
+            for name, expr in (
+                ("order_date", parse_day_first("order_date")),
+                ("ship_date", parse_day_first("ship_date")),
+                ("sales", nan_to_null("sales")),
+            )
+            if name in raw_cols
         }
     ).filter(F.col("order_date").isNotNull())
-    deduped = parsed.dropDuplicates(["row_id"])
-    return deduped.withColumns(
-        {
-            "year": F.year("order_date"),
-            "month": F.month("order_date"),
-            "quarter": F.quarter("order_date"),
-        }
-    ).select(*CLEAN_LINE_COLUMNS)
+    calendar = {"year": F.year("order_date"), "month": F.month("order_date"), "quarter": F.quarter("order_date")}
+    out = parsed.distinct().withColumns(calendar)
+    keep = [c for c in CLEAN_LINE_COLUMNS if c in raw_cols or c in calendar]
+    return out.select(*keep)

@@ -21,16 +21,21 @@ def _window(keys: Sequence[str], period: str) -> Window:
     return Window.partitionBy(*keys).orderBy(period) if keys else Window.orderBy(period)
 
 
-def _dense(
-    totals: DataFrame, keys: Sequence[str], period: str, step: str, value: str
-) -> DataFrame:
-    """Fill the gaps of each series between its own first and last period with 0."""
-    bounds = totals.groupBy(*keys).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-    spine = bounds.select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.expr(f"interval {step}"))).alias(period)
-    )
-    return spine.join(totals, [*keys, period], "left").withColumn(
-        value, F.coalesce(F.col(value), F.lit(0.0))
+def _dense(totals: DataFrame, keys: Sequence[str], period: str, step: str, value: str) -> DataFrame:
+    """Fill the gaps of each series between its own first and last period with 0.
+
+    Each observed period emits itself plus the empty periods up to the next
+    observed one (a ``lead`` over the series and an ``explode``), so the
+    series is densified in one pass with no spine join.
+    """
+    back = F.expr(f"interval {step}")
+    with_next = totals.withColumn("_next", F.lead(period).over(_window(keys, period)))
+    upto = F.when(F.col("_next").isNull(), F.col(period)).otherwise(F.col("_next") - back)
+    filled = with_next.select(*keys, period, value, F.explode(F.sequence(F.col(period), upto, back)).alias("_p"))
+    return filled.select(
+        *keys,
+        F.col("_p").alias(period),
+        F.when(F.col("_p") == F.col(period), F.coalesce(F.col(value), F.lit(0.0))).otherwise(F.lit(0.0)).alias(value),
     )
 
 

@@ -26,12 +26,12 @@ SEGMENT = {"rounds": 100, "depth": 6, "rate": 0.05, "calendar": True}
 
 def total_monthly(spark: SparkSession, tables_dir: str, label: str = "end") -> DataFrame:
     """The overall monthly series as (dimension='all', member='all', period, sales)."""
-    return monthly_series(clean_lines(spark, tables_dir), dimensions=(), include_all=True, label=label)
+    return monthly_series(clean_lines(spark, tables_dir, "sales"), dimensions=(), include_all=True, label=label)
 
 
 def adf_stationarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ADF test on levels and first differences of the overall, category and region series."""
-    ts = monthly_series(clean_lines(spark, tables_dir))
+    ts = monthly_series(clean_lines(spark, tables_dir, "category", "region", "sales"))
     return forecasting.adf_series(ts, SERIES_KEYS, "month_end", "sales")
 
 
@@ -91,7 +91,7 @@ def boosted_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-step-ahead holdout scores for total sales and every sub-category."""
-    lines = clean_lines(spark, tables_dir)
+    lines = clean_lines(spark, tables_dir, "sub_category", "sales")
     ts = monthly_series(lines, dimensions=("sub_category",), include_all=True)
     ts = ts.withColumn("series", F.when(F.col("dimension") == "all", F.lit("all")).otherwise(F.col("member")))
     bt = forecasting.boosted_series_backtest(ts.select("series", "month_end", "sales"), ["series"], "month_end", "sales", 3, **DASHBOARD)
@@ -101,14 +101,14 @@ def boosted_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next three months for every category and region from its full monthly history."""
-    ts = monthly_series(clean_lines(spark, tables_dir), dimensions=("category", "region"), include_all=False)
+    ts = monthly_series(clean_lines(spark, tables_dir, "category", "region", "sales"), dimensions=("category", "region"), include_all=False)
     fc = forecasting.boosted_series_forecast(ts, SERIES_KEYS, "month_end", "sales", 3, **SEGMENT)
     return fc.select("dimension", "member", "step", F.col("month_end").alias("period"), "forecast")
 
 
 def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: monthly actuals followed by the three forecast months."""
-    ts = monthly_series(clean_lines(spark, tables_dir), dimensions=("category",), include_all=False)
+    ts = monthly_series(clean_lines(spark, tables_dir, "category", "sales"), dimensions=("category",), include_all=False)
     actual = ts.select(F.col("member").alias("category"), F.col("month_end").alias("period"), F.lit("Actual").alias("kind"), F.col("sales").alias("value"))
     fc = forecasting.boosted_series_forecast(ts, SERIES_KEYS, "month_end", "sales", 3, **SEGMENT)
     forecast = fc.select(F.col("member").alias("category"), F.col("month_end").alias("period"), F.lit("Forecast").alias("kind"), F.col("forecast").alias("value"))
@@ -140,7 +140,7 @@ def forecast_explorer(spark: SparkSession, tables_dir: str, dimension: str = "ca
         raise ValueError(f"unknown dimension {dimension!r}")
     if not 1 <= horizon <= 3:
         raise ValueError("horizon must be 1 to 3")
-    ts = monthly_series(clean_lines(spark, tables_dir), dimensions=(dimension,), include_all=False, label="start").persist()
+    ts = monthly_series(clean_lines(spark, tables_dir, dimension, "sales"), dimensions=(dimension,), include_all=False, label="start").persist()
     lengths = ts.groupBy("member").agg(F.count(F.lit(1)).alias("_n"))
     fc = forecasting.boosted_series_forecast(ts, SERIES_KEYS, "month_start", "sales", horizon, label="start", **DASHBOARD)
     bt = forecasting.boosted_series_backtest(ts, SERIES_KEYS, "month_start", "sales", 3, **DASHBOARD)
@@ -210,13 +210,13 @@ def sales_forecast_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def isolation_forest_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5% most isolated weekly totals in each region."""
-    weekly = series.resample_weekly(clean_lines(spark, tables_dir), "order_date", "sales", ["region"])
+    weekly = series.resample_weekly(clean_lines(spark, tables_dir, "region", "sales"), "order_date", "sales", ["region"])
     return anomalies.isolation_forest(weekly, ["region"], "week", "sales", contamination=0.05)
 
 
 def weekly_anomaly_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall weekly totals with isolation-forest flags; logs weeks analysed and flagged."""
-    weekly = series.resample_weekly(clean_lines(spark, tables_dir), "order_date", "sales")
+    weekly = series.resample_weekly(clean_lines(spark, tables_dir, "sales"), "order_date", "sales")
     flags = anomalies.isolation_forest(weekly, [], "week", "sales", contamination=0.05).persist()
     counts = anomalies.anomaly_counts(flags, []).first()
     log.info("weekly_anomaly_page: %s anomalies in %s weeks", counts["anomalies"], counts["periods"])
@@ -225,7 +225,7 @@ def weekly_anomaly_page(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_anomaly_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly totals with the z-score and the isolation-forest flags, and each method's count."""
-    weekly = series.resample_weekly(clean_lines(spark, tables_dir), "order_date", "sales").persist()
+    weekly = series.resample_weekly(clean_lines(spark, tables_dir, "sales"), "order_date", "sales").persist()
     z = series.rolling_zscore(weekly, [], "week", "sales", n=8, threshold=2.0, out_flag="zscore_flag")
     forest = anomalies.isolation_forest(weekly, [], "week", "sales", contamination=0.05)
     both = z.join(forest.select("week", F.col("is_anomaly").alias("forest_flag")), "week")

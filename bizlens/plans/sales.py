@@ -32,9 +32,13 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_lines")
 
 
-def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned line table, as a lazy plan over the raw feed."""
-    return clean_order_lines(raw_lines(spark, tables_dir))
+def clean_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The cleaned lines as a lazy plan over the raw feed.
+
+    With ``columns`` only those (plus ``row_id``, ``order_date`` and the
+    calendar columns) are read, deduplicated and returned.
+    """
+    return clean_order_lines(raw_lines(spark, tables_dir), list(columns) if columns else None)
 
 
 # ---------------------------------------------------------------------------
@@ -92,42 +96,42 @@ def sales_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales and clean lines per category."""
-    return agg.total_by(clean_lines(spark, tables_dir), ["category"], "sales", lines="lines")
+    return agg.total_by(clean_lines(spark, tables_dir, "category", "sales"), ["category"], "sales", lines="lines")
 
 
 def revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales and distinct orders per order year."""
-    return clean_lines(spark, tables_dir).groupBy("year").agg(
+    return clean_lines(spark, tables_dir, "order_id", "sales").groupBy("year").agg(
         money_sum("sales").alias("total_sales"), F.count_distinct("order_id").alias("orders")
     )
 
 
 def region_year_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.total_by(clean_lines(spark, tables_dir), ["region", "year"], "sales")
+    return agg.total_by(clean_lines(spark, tables_dir, "region", "sales"), ["region", "year"], "sales")
 
 
 def subcategory_year_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.total_by(clean_lines(spark, tables_dir), ["sub_category", "year"], "sales")
+    return agg.total_by(clean_lines(spark, tables_dir, "sub_category", "sales"), ["sub_category", "year"], "sales")
 
 
 def mean_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sales per line (not per order) for each sub-category."""
-    return agg.mean_by(clean_lines(spark, tables_dir), ["sub_category"], "sales", out="avg_line_value")
+    return agg.mean_by(clean_lines(spark, tables_dir, "sub_category", "sales"), ["sub_category"], "sales", out="avg_line_value")
 
 
 def shipping_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean shipping days overall and per region; negative durations kept."""
-    return agg.shipping_time(clean_lines(spark, tables_dir), "order_date", "ship_date", "region")
+    return agg.shipping_time(clean_lines(spark, tables_dir, "ship_date", "region"), "order_date", "ship_date", "region")
 
 
 def sales_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean_lines(spark, tables_dir).withColumn("season", season("month"))
+    lines = clean_lines(spark, tables_dir, "sales").withColumn("season", season("month"))
     return agg.total_by(lines, ["season"], "sales", lines="lines")
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales, distinct orders, sales per distinct order and total profit."""
-    return agg.sales_kpis(clean_lines(spark, tables_dir))
+    return agg.sales_kpis(clean_lines(spark, tables_dir, "order_id", "sales", "profit"))
 
 
 def region_category_breakdown(
@@ -137,7 +141,7 @@ def region_category_breakdown(
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """Totals per (region, category) for the picked members; None means all."""
-    lines = clean_lines(spark, tables_dir)
+    lines = clean_lines(spark, tables_dir, "region", "category", "sales")
     picks = {}
     if regions is not None:
         picks["region"] = regions
@@ -148,12 +152,12 @@ def region_category_breakdown(
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the largest total sales, ties by product_id."""
-    totals = agg.total_by(clean_lines(spark, tables_dir), ["product_id"], "sales")
+    totals = agg.total_by(clean_lines(spark, tables_dir, "product_id", "sales"), ["product_id"], "sales")
     return agg.top_k(totals, "total_sales", k, tie="product_id").select("rank", "product_id", "total_sales")
 
 
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_lines(spark, tables_dir).agg(
+    return clean_lines(spark, tables_dir, "order_date").agg(
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
         F.count(F.lit(1)).alias("lines"),
@@ -175,7 +179,7 @@ def distinct_values(spark: SparkSession, tables_dir: str, dimensions: Sequence[s
 
 
 def order_calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = clean_lines(spark, tables_dir).select("row_id", "order_date")
+    lines = clean_lines(spark, tables_dir, "order_date").select("row_id", "order_date")
     return calendar_features(lines, "order_date").select(
         "row_id", "order_date", "year", "month", "month_name", "iso_week", "weekday_name", "quarter", "season"
     )
@@ -188,23 +192,23 @@ def order_calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample std of each sub-category's monthly totals over its observed months."""
-    return agg.volatility(clean_lines(spark, tables_dir), "sub_category", "order_date", "sales")
+    return agg.volatility(clean_lines(spark, tables_dir, "sub_category", "sales"), "sub_category", "order_date", "sales")
 
 
 def region_growth_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of each region's yearly totals, lowest first."""
-    out = agg.growth_consistency(clean_lines(spark, tables_dir), "region", "year", "sales")
+    out = agg.growth_consistency(clean_lines(spark, tables_dir, "region", "sales"), "region", "year", "sales")
     return out.orderBy(F.col("yearly_total_std").asc_nulls_last(), "region")
 
 
 def subcategory_growth_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-to-last-year growth of each sub-category in percent."""
-    return agg.growth_rate(clean_lines(spark, tables_dir), "sub_category", "year", "sales")
+    return agg.growth_rate(clean_lines(spark, tables_dir, "sub_category", "sales"), "sub_category", "year", "sales")
 
 
 def seasonality_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-by-year totals.  The year list is a bounded distinct query."""
-    lines = clean_lines(spark, tables_dir)
+    lines = clean_lines(spark, tables_dir, "sales")
     years = sorted(r[0] for r in lines.select("year").distinct().collect())
     return agg.seasonality_pivot(lines, "month", "year", "sales", years)
 
@@ -253,12 +257,12 @@ DEMAND_FEATURES = ("total_sales", "growth_rate", "volatility", "avg_line_value")
 
 def demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four demand features per sub-category, undefined values as 0."""
-    return demand_feature_table(clean_lines(spark, tables_dir), "sub_category").fillna(0.0, list(DEMAND_FEATURES))
+    return demand_feature_table(clean_lines(spark, tables_dir, "sub_category", "sales"), "sub_category").fillna(0.0, list(DEMAND_FEATURES))
 
 
 def product_demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four demand features per product, undefined values as 0."""
-    return demand_feature_table(clean_lines(spark, tables_dir), "product_id").fillna(0.0, list(DEMAND_FEATURES))
+    return demand_feature_table(clean_lines(spark, tables_dir, "product_id", "sales"), "product_id").fillna(0.0, list(DEMAND_FEATURES))
 
 
 def approx_line_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -267,7 +271,7 @@ def approx_line_value_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
     1/accuracy) and always returns observed values.
     """
-    lines = clean_lines(spark, tables_dir).filter(F.col("sales").isNotNull())
+    lines = clean_lines(spark, tables_dir, "sub_category", "sales").filter(F.col("sales").isNotNull())
     q = F.percentile_approx("sales", [0.25, 0.5, 0.75, 0.9], accuracy)
     return lines.groupBy("sub_category").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
         "sub_category", "lines", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])]
@@ -276,7 +280,7 @@ def approx_line_value_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 def approx_monthly_orders(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct orders and customers per region and month."""
-    lines = clean_lines(spark, tables_dir).withColumn("month_start", month_start("order_date"))
+    lines = clean_lines(spark, tables_dir, "region", "order_id", "customer_id").withColumn("month_start", month_start("order_date"))
     out = lines.groupBy("region", "month_start").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("order_id", rsd).alias("orders"),
@@ -297,7 +301,7 @@ def approx_monthly_orders(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def weekly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.resample_weekly(clean_lines(spark, tables_dir), "order_date", "sales")
+    return series.resample_weekly(clean_lines(spark, tables_dir, "sales"), "order_date", "sales")
 
 
 def dimension_members(lines: DataFrame, dimensions: Sequence[str], include_all: bool = True) -> DataFrame:
@@ -321,11 +325,11 @@ def monthly_series(
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly series overall and per category and region, empty months 0."""
-    return monthly_series(clean_lines(spark, tables_dir))
+    return monthly_series(clean_lines(spark, tables_dir, "category", "region", "sales"))
 
 
 def subcategory_monthly(spark: SparkSession, tables_dir: str, label: str = "end") -> DataFrame:
-    return series.resample_monthly(clean_lines(spark, tables_dir), "order_date", "sales", ["sub_category"], label=label)
+    return series.resample_monthly(clean_lines(spark, tables_dir, "sub_category", "sales"), "order_date", "sales", ["sub_category"], label=label)
 
 
 def monthly_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +338,7 @@ def monthly_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ts = series.resample_monthly(clean_lines(spark, tables_dir), "order_date", "sales")
+    ts = series.resample_monthly(clean_lines(spark, tables_dir, "sales"), "order_date", "sales")
     return series.difference(ts, [], "month_end", "sales")
 
 
@@ -350,7 +354,7 @@ def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lag_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-category forecasting frame with leak-free features, by month start."""
-    ts = series.resample_monthly(clean_lines(spark, tables_dir), "order_date", "sales", ["category"], label="start")
+    ts = series.resample_monthly(clean_lines(spark, tables_dir, "category", "sales"), "order_date", "sales", ["category"], label="start")
     frame = series.lag_features(ts, ["category"], "month_start", "sales")
     return frame.select(
         "category", "month_start", "sales", "lag_1", "lag_2", "lag_3", "prev_mean_3", "month", "quarter"
@@ -383,7 +387,7 @@ def forecast_errors(pred: DataFrame, keys: Sequence[str], actual: str, predicted
 
 def sales_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend, seasonal and residual parts of the overall, category and region series."""
-    ts = monthly_series(clean_lines(spark, tables_dir))
+    ts = monthly_series(clean_lines(spark, tables_dir, "category", "region", "sales"))
     out = series.decompose(ts, ["dimension", "member"], "month_end", "sales", 12)
     return out.select("dimension", "member", "month_end", "sales", "trend", "seasonal", "residual")
 
@@ -395,7 +399,7 @@ def sales_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_weekly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly totals per region with a trailing 8-week z-score and a flag at |z| > 2."""
-    weekly = series.resample_weekly(clean_lines(spark, tables_dir), "order_date", "sales", ["region"])
+    weekly = series.resample_weekly(clean_lines(spark, tables_dir, "region", "sales"), "order_date", "sales", ["region"])
     return series.rolling_zscore(weekly, ["region"], "week", "sales", n=8, threshold=2.0)
 
 
@@ -414,5 +418,5 @@ def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_weekly_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling 8-week z-score for every product's weekly series."""
-    weekly = series.resample_weekly(clean_lines(spark, tables_dir), "order_date", "sales", ["product_id"])
+    weekly = series.resample_weekly(clean_lines(spark, tables_dir, "product_id", "sales"), "order_date", "sales", ["product_id"])
     return series.rolling_zscore(weekly, ["product_id"], "week", "sales", n=8, threshold=2.0)
