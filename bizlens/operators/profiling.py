@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizlens.operators.quantiles import quantile_table
+
 QUANTILES = (0.25, 0.5, 0.75)
 
 
@@ -131,30 +133,20 @@ def _unpivot_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def numeric_summary(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of ``value`` per key.
 
-    Values are first reduced to (key, value, frequency), so the exact
-    percentile holds one entry per distinct value rather than per row.
+    Quartiles come from a distributed exact selection
+    (:mod:`bizlens.operators.quantiles`), so no group is ever held in one
+    aggregation buffer; keys are profile groupings such as column names.
     """
-    freq = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_f"))
     moments = long.groupBy(*keys).agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
-    )
-    quant = freq.groupBy(*keys).agg(
         F.min("value").alias("min"),
-        F.percentile("value", list(QUANTILES), F.col("_f")).alias("_q"),
         F.max("value").alias("max"),
     )
-    return moments.join(quant, list(keys), "inner").select(
-        *keys,
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
-        "max",
+    quart = quantile_table(long, keys, "value", QUANTILES, ["p25", "p50", "p75"])
+    return moments.join(quart, list(keys), "inner").select(
+        *keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
 
@@ -272,15 +264,9 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Quartiles, whiskers (last values within 1.5 IQR) and outlier count per group."""
     values = df.select(by, F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     freq = values.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_f"))
-    quart = freq.groupBy(by).agg(
-        F.sum("_f").alias("employees"),
-        F.percentile("_x", list(QUANTILES), F.col("_f")).alias("_q"),
-    ).select(
-        by,
-        "employees",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    counts = values.groupBy(by).agg(F.count(F.lit(1)).alias("employees"))
+    quart = quantile_table(values, [by], "_x", QUANTILES, ["q1", "median", "q3"]).join(counts, by).select(
+        by, "employees", "q1", "median", "q3"
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )

@@ -54,3 +54,27 @@ DESCRIBE_NUMERIC_SQL = "\nUNION ALL ".join(
     for f in SCHEMAS["employees"].fields
     if isinstance(f.dataType, T.LongType)
 )
+
+
+def _describe_all_row(field: T.StructField) -> str:
+    c = field.name
+    if isinstance(field.dataType, T.StringType):
+        return (
+            f"SELECT '{c}' AS column_name, COUNT({c}) AS count, COUNT(DISTINCT {c}) AS distinct, "
+            f"(SELECT {c} FROM order_lines WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1) AS top, "
+            f"(SELECT COUNT(*) FROM order_lines WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY COUNT(*) DESC, {c} LIMIT 1) AS freq, "
+            "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS p25, "
+            "CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75, CAST(NULL AS DOUBLE) AS max FROM order_lines"
+        )
+    v = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+    return (
+        f"SELECT '{c}' AS column_name, COUNT({v}) AS count, CAST(NULL AS BIGINT) AS distinct, CAST(NULL AS VARCHAR) AS top, "
+        f"CAST(NULL AS BIGINT) AS freq, AVG({v}) AS mean, STDDEV_SAMP({v}) AS std, MIN({v}) AS min, "
+        f"quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, quantile_cont({v}, 0.75) AS p75, MAX({v}) AS max "
+        "FROM order_lines"
+    )
+
+
+DESCRIBE_ALL_SQL = "\nUNION ALL ".join(
+    _describe_all_row(f) for f in SCHEMAS["order_lines"].fields if f.name != "ingested_at"
+)

@@ -30,11 +30,10 @@ def upsert_batches(target_dir: str, batches: DataFrame) -> None:
 
     Lines are cleaned per batch (exact repeats once, unparseable order dates
     left out); every batch present in ``batches`` replaces its own partition.
+    The batch of a line is the date of its ``ingested_at``, so it is derived
+    after cleaning rather than joined back.
     """
-    cleaned = clean_order_lines(batches.drop(BATCH_COLUMN)).join(
-        batches.select("row_id", "ingested_at", BATCH_COLUMN).dropDuplicates(["row_id", "ingested_at"]),
-        ["row_id", "ingested_at"],
-    )
+    cleaned = clean_order_lines(batches.drop(BATCH_COLUMN)).withColumn(BATCH_COLUMN, F.to_date("ingested_at"))
     (
         cleaned.repartition(BATCH_COLUMN)
         .write.mode("overwrite")

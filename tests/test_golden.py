@@ -150,3 +150,21 @@ def test_histogram_counts_everything(spark, bins):
     assert len(h) == bins and sum(r["count"] for r in h) == 5 and h[-1]["count"] == 1 and h[-1].upper == 10.0
     const = profiling.histogram(spark.createDataFrame([(3.0,), (3.0,)], "x double"), "x", bins).collect()
     assert sum(r["count"] for r in const) == 2 and min(r.lower for r in const) == 2.5
+
+
+def test_exact_quantiles_by_narrowing_match_numpy(spark):
+    import numpy as np
+
+    from bizlens.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(4)
+    vals = np.concatenate([rng.lognormal(3, 2, 3000), np.zeros(500), [1e7]])
+    rows = [("a", float(v)) for v in vals] + [("b", 5.0)] * 3 + [("c", 1.0), ("c", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.25, 0.5, 0.75, 0.9]
+    # a tiny histogram and exact threshold force several narrowing passes
+    res = exact_quantiles(df, ["g"], "v", qs, bins=4, max_exact=10)
+    for q in qs:
+        assert math.isclose(res[("a",)][q], float(np.quantile(vals, q)), rel_tol=1e-12)
+        assert res[("b",)][q] == 5.0
+        assert math.isclose(res[("c",)][q], 1.0 + q, rel_tol=1e-12)

@@ -99,7 +99,7 @@ def test_merge_replaces_a_present_row(spark, data_root):
     merge.upsert_batches(target, raw)
     one = raw.filter(F.col("row_id") == raw.agg(F.min("row_id")).first()[0])
     # a later batch carrying a corrected sales value for an existing row_id
-    newer = one.withColumn("sales", F.lit(1.2345)).withColumn(merge.BATCH_COLUMN, F.date_add(F.col(merge.BATCH_COLUMN), 9000))
+    newer = one.withColumn("sales", F.lit(1.2345)).withColumn("ingested_at", F.col("ingested_at") + F.expr("interval 9000 days"))
     merge.upsert_batches(target, newer)
     merged = merge.read_merged(spark, target)
     assert merged.filter(F.col("row_id") == one.first()["row_id"]).first()["sales"] == 1.2345
