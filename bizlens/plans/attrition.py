@@ -21,7 +21,7 @@ from bizlens.operators import metrics, models, profiling
 from bizlens.operators.features import balanced_weights as add_balanced_weights
 from bizlens.operators.features import dummy_columns, dummy_names, scaling_stats, seeded_split, standardize
 from bizlens.operators.cleaning import column_means
-from bizlens.plans.workspace import new_run_dir
+from bizlens.plans.workspace import ensure_checkpoint_dir, new_run_dir
 from bizlens.sources.tables import read_table
 
 CONSTANT_COLUMNS = ["employee_count", "over18", "standard_hours"]
@@ -216,6 +216,7 @@ def attrition_models(spark: SparkSession, tables_dir: str, model_dir: str | None
 
     The fitted models and the scaling statistics are saved for scoring.
     """
+    ensure_checkpoint_dir(spark)
     data, means, stats = prepared_split(spark, tables_dir)
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")

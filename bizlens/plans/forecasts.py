@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.operators import anomalies, forecasting, series
+from bizlens.operators import anomalies, forecasting, reports, series
 from bizlens.plans.sales import clean_lines, monthly_series
 
 log = logging.getLogger(__name__)
@@ -109,29 +109,21 @@ def segment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: monthly actuals followed by the three forecast months."""
     ts = monthly_series(clean_lines(spark, tables_dir, "category", "sales"), dimensions=("category",), include_all=False)
-    actual = ts.select(F.col("member").alias("category"), F.col("month_end").alias("period"), F.lit("Actual").alias("kind"), F.col("sales").alias("value"))
     fc = forecasting.boosted_series_forecast(ts, SERIES_KEYS, "month_end", "sales", 3, **SEGMENT)
-    forecast = fc.select(F.col("member").alias("category"), F.col("month_end").alias("period"), F.lit("Forecast").alias("kind"), F.col("forecast").alias("value"))
-    return actual.unionByName(forecast)
+    out = reports.history_with_forecast(ts, fc, ["member"], "month_end", "sales", "forecast")
+    return out.select(F.col("member").alias("category"), "period", "kind", "value")
 
 
 def forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category forecasts side by side: one row per month, one column per category."""
     fc = segment_forecast(spark, tables_dir).filter(F.col("dimension") == "category").persist()
     members = sorted(r[0] for r in fc.select("member").distinct().collect())
-    names = {m: "_".join(m.lower().split(" ")) for m in members}
-    wide = fc.groupBy("period").pivot("member", members).agg(F.first("forecast"))
-    return wide.select("period", *[F.col(f"`{m}`").alias(names[m]) for m in members])
+    return reports.forecast_pivot(fc, "member", "period", "forecast", members)
 
 
 def forecast_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step 3 minus step 1 forecast per member, and the strongest member per dimension."""
-    fc = segment_forecast(spark, tables_dir)
-    growth = fc.groupBy("dimension", "member").agg(
-        (F.max_by("forecast", "step") - F.min_by("forecast", "step")).alias("growth")
-    )
-    w = Window.partitionBy("dimension").orderBy(F.col("growth").desc(), F.col("member"))
-    return growth.withColumn("is_strongest", F.row_number().over(w) == 1)
+    return reports.forecast_growth(segment_forecast(spark, tables_dir), ["dimension"], "member")
 
 
 def forecast_explorer(spark: SparkSession, tables_dir: str, dimension: str = "category", horizon: int = 3) -> DataFrame:
