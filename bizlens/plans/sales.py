@@ -61,7 +61,11 @@ def write_clean_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> Cle
     table's own row count, so no extra shuffle is added to the write.
     """
     raw = raw_lines(spark, tables_dir)
-    clean_order_lines(raw).write.mode("overwrite").partitionBy("year", "month").parquet(out_dir)
+    # range partitioning keeps each task on a contiguous span of dates, so each
+    # task writes few (year, month) folders and files come out date-clustered;
+    # row_id lets one busy month spread over several tasks
+    clean = clean_order_lines(raw).repartitionByRange("order_date", "row_id")
+    clean.write.mode("overwrite").partitionBy("year", "month").parquet(out_dir)
     counts = raw.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(parse_day_first("order_date").isNull()).alias("bad"),
@@ -265,6 +269,17 @@ def product_demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_feature_table(clean_lines(spark, tables_dir, "product_id", "sales"), "product_id").fillna(0.0, list(DEMAND_FEATURES))
 
 
+def customer_demand_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four demand features for every customer, undefined values as 0.
+
+    The customer key has the longest tail of the feed (one row per customer),
+    so this is the widest input a customer segmentation would read.
+    """
+    return demand_feature_table(clean_lines(spark, tables_dir, "customer_id", "sales"), "customer_id").fillna(
+        0.0, list(DEMAND_FEATURES)
+    )
+
+
 def approx_line_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 90th percentile of line sales per sub-category.
 

@@ -168,6 +168,7 @@ FROM per_key p JOIN growth g ON p.k IS NOT DISTINCT FROM g.k
 
 DEMAND_FEATURES_SQL = _demand_features_sql("sub_category")
 PRODUCT_DEMAND_FEATURES_SQL = _demand_features_sql("product_id")
+CUSTOMER_DEMAND_FEATURES_SQL = _demand_features_sql("customer_id")
 
 
 def _dense_series_sql(keys: str, step: str, trunc: str, label_end: bool) -> str:

@@ -35,7 +35,7 @@ def upsert_batches(target_dir: str, batches: DataFrame) -> None:
     """
     cleaned = clean_order_lines(batches.drop(BATCH_COLUMN)).withColumn(BATCH_COLUMN, F.to_date("ingested_at"))
     (
-        cleaned.repartition(BATCH_COLUMN)
+        cleaned.repartitionByRange(BATCH_COLUMN, "row_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)

@@ -30,6 +30,7 @@ CASES = [
     (sales.seasonality_pivot, q.SEASONALITY_PIVOT_SQL, ["month"]),
     (sales.demand_features, q.DEMAND_FEATURES_SQL, ["sub_category"]),
     (sales.product_demand_features, q.PRODUCT_DEMAND_FEATURES_SQL, ["product_id"]),
+    (sales.customer_demand_features, q.CUSTOMER_DEMAND_FEATURES_SQL, ["customer_id"]),
     (sales.weekly_sales, q.WEEKLY_SALES_SQL, ["week"]),
     (sales.monthly_sales, q.MONTHLY_SALES_SQL, ["dimension", "member", "month_end"]),
     (sales.monthly_lags, q.MONTHLY_LAGS_SQL, ["sub_category", "month_end"]),
