@@ -39,10 +39,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def kept_model(spark: SparkSession, name: str, fingerprint: str, loader, fit: Callable[[], object]):
-    """Load model ``name`` for ``fingerprint`` if kept, else fit it and keep it."""
+def kept_model(spark: SparkSession, name: str, fingerprint: str, loader, fit: Callable[[], object], refit: bool = False):
+    """Load model ``name`` for ``fingerprint`` if kept (unless ``refit``), else fit it and keep it."""
     path = os.path.join(shared_root(spark), "bizlens", "models", name, fingerprint)
-    if exists(spark, os.path.join(path, "metadata")):
+    if not refit and exists(spark, os.path.join(path, "metadata")):
         return loader.load(path)
     model = fit()
     model.write().overwrite().save(path)
