@@ -109,23 +109,51 @@ def score_counts(pred: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
+def running_totals(df: DataFrame, order_col: str, cols: Sequence[str], descending: bool = False) -> DataFrame:
+    """Running sums of ``cols`` in a global order, without a single-partition window.
+
+    Rows are range-partitioned on the order column, so partition ids follow
+    the order; one total per partition is collected (bounded by the partition
+    count), turned into offsets, and each partition adds its offset to a
+    running sum computed inside the partition.  Adds ``cum_<col>`` columns.
+    """
+    key = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ordered = df.repartitionByRange(key).withColumn("_pid", F.spark_partition_id()).persist()
+    totals = sorted(ordered.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in cols]).collect(), key=lambda r: r["_pid"])
+    offsets = {c: {} for c in cols}
+    acc = {c: 0 for c in cols}
+    for r in totals:
+        for c in cols:
+            offsets[c][r["_pid"]] = acc[c]
+            acc[c] += r[c] or 0
+    w = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = ordered
+    for c in cols:
+        pairs = []
+        for pid, off in offsets[c].items():
+            pairs += [F.lit(pid), F.lit(off)]
+        offset = F.coalesce(F.create_map(*pairs)[F.col("_pid")], F.lit(0)) if pairs else F.lit(0)
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + offset)
+    return out.drop("_pid")
+
+
 def roc_curve(spark: SparkSession, pred: DataFrame, label: str, score: str) -> DataFrame:
     """ROC points: (0, 0), then one per distinct score in descending order.
 
-    The running sums run over the distinct scores, after the rows have been
-    reduced to one count pair per score.
+    Rows are first reduced to one count pair per score; the running sums over
+    the distinct scores are computed range-partitioned (see :func:`running_totals`).
     """
-    counts = score_counts(pred, label, score)
-    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy()
-    pts = counts.select(
-        F.row_number().over(Window.orderBy(F.col("threshold").desc())).alias("point"),
+    counts = score_counts(pred, label, score).withColumn("_one", F.lit(1))
+    total = counts.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()
+    cum = running_totals(counts, "threshold", ["_pos", "_neg", "_one"], descending=True)
+    pts = cum.select(
+        F.col("cum__one").cast("int").alias("point"),
         "threshold",
-        _ratio(F.sum("_neg").over(w), F.sum("_neg").over(tot)).alias("fpr"),
-        _ratio(F.sum("_pos").over(w), F.sum("_pos").over(tot)).alias("tpr"),
+        _ratio(F.col("cum__neg"), F.lit(total["n"] or 0)).alias("fpr"),
+        _ratio(F.col("cum__pos"), F.lit(total["p"] or 0)).alias("tpr"),
     )
     origin = spark.createDataFrame([(0, None, 0.0, 0.0)], "point int, threshold double, fpr double, tpr double")
-    return origin.unionByName(pts.select(F.col("point").cast("int"), "threshold", "fpr", "tpr"))
+    return origin.unionByName(pts)
 
 
 def roc_auc(pred: DataFrame, label: str, score: str) -> DataFrame:
@@ -134,8 +162,8 @@ def roc_auc(pred: DataFrame, label: str, score: str) -> DataFrame:
     Equivalent to the trapezoid area under :func:`roc_curve`.
     """
     counts = score_counts(pred, label, score)
-    below = Window.orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    cum = running_totals(counts, "threshold", ["_neg"], descending=False)
+    pairs = cum.withColumn("_neg_below", F.col("cum__neg") - F.col("_neg"))
     return pairs.agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_wins"),
         F.sum("_pos").alias("positives"),

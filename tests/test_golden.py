@@ -168,3 +168,21 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark):
         assert math.isclose(res[("a",)][q], float(np.quantile(vals, q)), rel_tol=1e-12)
         assert res[("b",)][q] == 5.0
         assert math.isclose(res[("c",)][q], 1.0 + q, rel_tol=1e-12)
+
+
+def test_auc_and_curve_over_many_scores_match_brute_force(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(9)
+    y = rng.integers(0, 2, 3000)
+    s = np.round(rng.normal(size=3000) + y, 2)  # rounding makes ties
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "y int, s double").repartition(8)
+    pos, neg = s[y == 1], s[y == 0]
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert math.isclose(metrics.roc_auc(df, "y", "s").first().auc, wins / (len(pos) * len(neg)), rel_tol=1e-12)
+    curve = metrics.roc_curve(spark, df, "y", "s").orderBy("point").collect()
+    thresholds = sorted(set(s.tolist()), reverse=True)
+    assert [r.point for r in curve] == list(range(len(thresholds) + 1))
+    for r in curve[1::50]:
+        assert math.isclose(r.tpr, (pos >= r.threshold).mean(), rel_tol=1e-12)
+        assert math.isclose(r.fpr, (neg >= r.threshold).mean(), rel_tol=1e-12)
