@@ -135,3 +135,23 @@ def test_explorer_marks_short_series(spark, data_root):
     ok = out[out.status == "ok"]
     assert (ok.groupby("member").kind.apply(lambda k: (k == "Forecast").sum()) == 2).all()
     assert out[out.kind == "Status"].status.eq("too short").all()
+
+
+def test_short_series_get_no_rows_and_do_not_break_the_job(spark):
+    rows = []
+    for key, n in (("long", 40), ("short", 10)):
+        for i in range(n):
+            rows.append((key, (pd.Timestamp("2015-01-31") + pd.offsets.MonthEnd(i)).date(), float(100 + (i % 12) * 5 + i)))
+    ts = spark.createDataFrame(rows, "key string, p date, v double")
+    fc = forecasting.boosted_series_forecast(ts, ["key"], "p", "v", 3).collect()
+    assert {r.key for r in fc} == {"long"} and len(fc) == 3
+    bt = forecasting.boosted_series_backtest(ts, ["key"], "p", "v").collect()
+    assert {r.key for r in bt} == {"long"}
+    sar = forecasting.sarima_series(ts, ["key"], "p", "v").collect()
+    assert {r.key for r in sar} == {"long"}
+    adf = forecasting.adf_series(ts, ["key"], "p", "v").collect()
+    assert {r.key for r in adf} == {"long", "short"}
+    trend = forecasting.trend_seasonal_series(ts, ["key"], "p", "v").collect()
+    assert {r.key for r in trend} == {"long", "short"}
+    flags = anomalies.isolation_forest(ts, ["key"], "p", "v").collect()
+    assert len(flags) == 50
