@@ -9,6 +9,7 @@ exact and repeatable however the work is partitioned.
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,11 +87,24 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_LINE_COLUMNS)
 
 
+def write_clean_report(spark: SparkSession, report: CleanReport, path: str) -> None:
+    """Keep the cleaning counts as a one-row JSON table beside the cleaned table."""
+    spark.createDataFrame(
+        [(report.rows_read, report.dropped_bad_order_date, report.repeats_removed, report.rows_written)],
+        "rows_read bigint, dropped_bad_order_date bigint, repeats_removed bigint, rows_written bigint",
+    ).coalesce(1).write.mode("overwrite").json(path)
+
+
 def sales_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned line table, written partitioned by year and month under shared storage."""
-    out_dir = new_run_dir(spark, "sales_clean")
-    write_clean_lines(spark, tables_dir, out_dir)
-    return read_clean_table(spark, out_dir)
+    """Cleaned line table, written partitioned by year and month under shared storage.
+
+    The run folder holds ``table`` (the cleaned lines) and ``report`` (rows
+    read, dropped for a missing or unparseable order date, repeats removed).
+    """
+    run = new_run_dir(spark, "sales_clean")
+    table = os.path.join(run, "table")
+    write_clean_report(spark, write_clean_lines(spark, tables_dir, table), os.path.join(run, "report"))
+    return read_clean_table(spark, table)
 
 
 # ---------------------------------------------------------------------------

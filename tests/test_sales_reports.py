@@ -54,3 +54,19 @@ def test_matches_sql(spark, data_root, folder, job, sql, keys):
     got = spark_rows(job(spark, tables_dir))
     want = duck_query(sql, tables_dir)
     frames_match(got, want, keys)
+
+
+def test_clean_report_counts(spark, data_root):
+    import tempfile
+
+    tables_dir = os.path.join(data_root, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="clean-"), "table")
+    report = sales.write_clean_lines(spark, tables_dir, out)
+    counts = duck_query(
+        "SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE NOT regexp_full_match(COALESCE(order_date, ''), "
+        "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') OR try_strptime(order_date, '%d/%m/%Y') IS NULL) AS bad FROM order_lines",
+        tables_dir,
+    ).iloc[0]
+    kept = duck_query(q.SALES_CLEAN_SQL, tables_dir)
+    assert report.rows_read == counts.n and report.dropped_bad_order_date == counts.bad
+    assert report.rows_written == len(kept) and report.repeats_removed == counts.n - counts.bad - len(kept)
