@@ -155,3 +155,15 @@ def test_short_series_get_no_rows_and_do_not_break_the_job(spark):
     assert {r.key for r in trend} == {"long", "short"}
     flags = anomalies.isolation_forest(ts, ["key"], "p", "v").collect()
     assert len(flags) == 50
+
+
+def test_customer_segments_laws(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    lab = segments.customer_segments(spark, tables).persist()
+    feats = sales.customer_demand_features(spark, tables)
+    assert lab.count() == feats.count() and lab.select("cluster").distinct().count() == 4
+    pts = segments._scaled(feats).select("customer_id", *segments.SCALED).join(lab, "customer_id").toPandas()
+    means = pts.groupby("cluster")[segments.SCALED].mean()
+    x = pts[segments.SCALED].to_numpy()
+    d2 = ((x[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(-1)
+    assert (means.index.to_numpy()[d2.argmin(1)] == pts["cluster"].to_numpy()).all()
