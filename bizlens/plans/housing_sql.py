@@ -2,7 +2,7 @@
 view named ``homes``."""
 
 from bizlens.operators.features import level_name
-from bizlens.plans.housing import LEVELS, NUMERIC
+from bizlens.plans.housing import FEATURES, LEVELS, NUMERIC, TARGET
 
 _TEXT = list(LEVELS)
 
@@ -55,3 +55,19 @@ SELECT AVG(ABS(price - pred)) AS mae, SQRT(AVG((price - pred) ^ 2)) AS rmse,
   CASE WHEN VAR_POP(price) > 0 THEN 1 - AVG((price - pred) ^ 2) / VAR_POP(price) END AS r2, COUNT(*) AS rows
 FROM s
 """
+
+
+def _correlation_matrix_sql() -> str:
+    cols = [TARGET, *FEATURES]
+    cells = "\nUNION ALL ".join(
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+        f"CASE WHEN STDDEV_POP({a}) > 0 AND STDDEV_POP({b}) > 0 THEN "
+        + ("1.0" if a == b else f"GREATEST(-1.0, LEAST(1.0, COVAR_POP({a}, {b}) / (STDDEV_POP({a}) * STDDEV_POP({b}))))")
+        + " END AS correlation FROM features"
+        for a in cols
+        for b in cols
+    )
+    return "WITH features AS (" + HOUSING_FEATURES_SQL + ")\n" + cells
+
+
+CORRELATION_MATRIX_SQL = _correlation_matrix_sql()
