@@ -70,3 +70,17 @@ def test_clean_report_counts(spark, data_root):
     kept = duck_query(q.SALES_CLEAN_SQL, tables_dir)
     assert report.rows_read == counts.n and report.dropped_bad_order_date == counts.bad
     assert report.rows_written == len(kept) and report.repeats_removed == counts.n - counts.bad - len(kept)
+
+
+def test_sales_clean_writes_month_partitions_and_report(spark, data_root):
+    import glob
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    df = sales.sales_clean(spark, tables_dir)
+    table = df.inputFiles()[0].split("/year=")[0].replace("file://", "")
+    run = os.path.dirname(table)
+    months = glob.glob(os.path.join(table, "year=*", "month=*"))
+    assert len(months) == df.select("year", "month").distinct().count()
+    report = spark.read.json(os.path.join(run, "report")).first()
+    assert report.rows_written == df.count()
+    assert report.rows_read == report.rows_written + report.dropped_bad_order_date + report.repeats_removed
