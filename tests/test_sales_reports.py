@@ -84,3 +84,27 @@ def test_sales_clean_writes_month_partitions_and_report(spark, data_root):
     report = spark.read.json(os.path.join(run, "report")).first()
     assert report.rows_written == df.count()
     assert report.rows_read == report.rows_written + report.dropped_bad_order_date + report.repeats_removed
+
+
+def test_approximate_queries_stay_within_their_tolerances(spark, data_root):
+    import numpy as np
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    lines = duck_query(q.CLEAN_LINES_SQL + " SELECT sub_category, region, order_id, customer_id, order_date, sales FROM lines", tables_dir)
+    quant = spark_rows(sales.approx_line_value_quantiles(spark, tables_dir))
+    for _, r in quant.iterrows():
+        vals = np.sort(lines.loc[(lines.sub_category == r.sub_category) & lines.sales.notna(), "sales"].to_numpy())
+        n = len(vals)
+        assert r.lines == n and r.p25 <= r.p50 <= r.p75 <= r.p90
+        for qv, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
+            ranks = np.nonzero(vals == r[col])[0]
+            assert len(ranks) and np.min(np.abs(ranks - qv * n)) <= 0.01 * n + 1
+    approx = spark_rows(sales.approx_monthly_orders(spark, tables_dir))
+    lines["month_start"] = lines.order_date.astype("datetime64[ns]").dt.to_period("M").dt.to_timestamp().dt.date
+    exact = lines.groupby(["region", "month_start"]).agg(o=("order_id", "nunique"), c=("customer_id", "nunique"), n=("order_id", "size"))
+    good = 0
+    for _, r in approx.iterrows():
+        e = exact.loc[(r.region, r.month_start)]
+        assert r.lines == e.n and r.orders <= r.lines and r.customers <= r.lines
+        good += abs(r.orders - e.o) <= 0.05 * e.o and abs(r.customers - e.c) <= 0.05 * e.c
+    assert good >= 0.95 * len(approx)
