@@ -167,3 +167,14 @@ def test_customer_segments_laws(spark, data_root):
     x = pts[segments.SCALED].to_numpy()
     d2 = ((x[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(-1)
     assert (means.index.to_numpy()[d2.argmin(1)] == pts["cluster"].to_numpy()).all()
+
+
+def test_scaling_and_elbow_laws_on_subcategories(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    z = segments.standardize_demand_features(spark, tables).toPandas()
+    for c in segments.SCALED:
+        assert abs(z[c].mean()) < 1e-9 and abs(z[c].var(ddof=0) - 1.0) < 1e-9
+    elbow = {r.k: r.inertia for r in segments.elbow_curve(spark, tables).collect()}
+    assert sorted(elbow) == list(range(1, min(10, len(z)) + 1))
+    assert abs(elbow[1] - 4 * len(z)) < 1e-6
+    assert all(0 <= v <= elbow[1] + 1e-9 for v in elbow.values())
