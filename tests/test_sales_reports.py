@@ -108,3 +108,15 @@ def test_approximate_queries_stay_within_their_tolerances(spark, data_root):
         assert r.lines == e.n and r.orders <= r.lines and r.customers <= r.lines
         good += abs(r.orders - e.o) <= 0.05 * e.o and abs(r.customers - e.c) <= 0.05 * e.c
     assert good >= 0.95 * len(approx)
+
+
+def test_breakdown_filters_and_totals(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    full = spark_rows(sales.region_category_breakdown(spark, tables_dir))
+    by_cat = spark_rows(sales.revenue_by_category(spark, tables_dir)).set_index("category").total_sales
+    summed = full.groupby("category").total_sales.sum()
+    for cat, total in by_cat.items():
+        assert abs(summed.get(cat, 0.0) - total) <= 1e-6 * max(1.0, abs(total))
+    assert sales.region_category_breakdown(spark, tables_dir, regions=[]).count() == 0
+    west = spark_rows(sales.region_category_breakdown(spark, tables_dir, regions=["West"], categories=["Furniture"]))
+    assert set(zip(west.region, west.category)) <= {("West", "Furniture")}
