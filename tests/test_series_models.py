@@ -178,3 +178,18 @@ def test_scaling_and_elbow_laws_on_subcategories(spark, data_root):
     assert sorted(elbow) == list(range(1, min(10, len(z)) + 1))
     assert abs(elbow[1] - 4 * len(z)) < 1e-6
     assert all(0 <= v <= elbow[1] + 1e-9 for v in elbow.values())
+
+
+def test_explorer_validates_parameters_and_labels_months_by_start(spark, data_root):
+    import pytest
+
+    tables = os.path.join(data_root, "sf0.001")
+    with pytest.raises(ValueError):
+        forecasts.forecast_explorer(spark, tables, "city")
+    with pytest.raises(ValueError):
+        forecasts.forecast_explorer(spark, tables, "region", 4)
+    out = forecasts.forecast_explorer(spark, tables, "region", 1).toPandas()
+    dated = out[out.period.notna()]
+    assert all(d.day == 1 for d in dated.period)
+    for _, g in out[out.status == "ok"].groupby("member"):
+        assert (g.kind == "Forecast").sum() == 1 and g.mae.notna().all()
