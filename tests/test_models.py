@@ -107,3 +107,24 @@ def test_split_jobs_laws(spark, data_root, folder):
     assert s.filter("split = 'test'").count() == math.ceil(0.2 * n)
     h = housing.homes_train_test_split(spark, tables)
     assert h.filter("split = 'test'").count() == math.ceil(0.2 * h.count())
+
+
+def test_attrition_encoding_keeps_absent_levels_and_folds_department(spark):
+    # two made-up employees; most listed levels never occur
+    base = {c: 1 for c in attrition.NUMERIC}
+    rows = [
+        {**base, "employee_number": 1, "attrition": "Yes", "department": "  sales ", "business_travel": "Non-Travel",
+         "education_field": "Other", "gender": "Male", "job_role": "Manager", "marital_status": "Single", "over_time": "Yes",
+         "employee_count": 1, "over18": "Y", "standard_hours": 80, "monthly_income": None},
+        {**base, "employee_number": 2, "attrition": "No", "department": "RESEARCH & DEVELOPMENT", "business_travel": "Travel_Rarely",
+         "education_field": "Medical", "gender": "Female", "job_role": "Research Scientist", "marital_status": "Married",
+         "over_time": "No", "employee_count": 1, "over18": "Y", "standard_hours": 80, "monthly_income": 3000},
+    ]
+    from bizlens.sources.tables import EMPLOYEES_SCHEMA
+
+    df = spark.createDataFrame([tuple(r[f.name] for f in EMPLOYEES_SCHEMA.fields) for r in rows], EMPLOYEES_SCHEMA)
+    out = attrition.encode_employees(df, {c: 2.0 for c in attrition.NUMERIC}).orderBy("employee_number").collect()
+    assert out[0].department_sales == 1 and out[1].department_research_development == 1
+    assert out[0].job_role_laboratory_technician == 0 and out[1].job_role_laboratory_technician == 0
+    assert out[0].monthly_income == 2.0 and out[0].label == 1 and out[1].label == 0
+    assert "employee_count" not in out[0].asDict() and "over18" not in out[0].asDict()
