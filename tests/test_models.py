@@ -128,3 +128,20 @@ def test_attrition_encoding_keeps_absent_levels_and_folds_department(spark):
     assert out[0].job_role_laboratory_technician == 0 and out[1].job_role_laboratory_technician == 0
     assert out[0].monthly_income == 2.0 and out[0].label == 1 and out[1].label == 0
     assert "employee_count" not in out[0].asDict() and "over18" not in out[0].asDict()
+
+
+def test_housing_encoding_ignores_case_and_spaces(spark):
+    from bizlens.sources.tables import HOMES_SCHEMA
+
+    # made-up listings: the same home written three ways, plus an unknown value
+    yes_no = ["mainroad", "guestroom", "basement", "hotwaterheating", "airconditioning"]
+    def row(i, yes, furn, pref):
+        return (i, 1000, 100, 2, 1, 1, *[yes] * len(yes_no), 0, pref, furn)
+    df = spark.createDataFrame(
+        [row(1, "yes", "semi-furnished", "no"), row(2, " YES ", "Semi-Furnished ", " No"), row(3, "Yes", "SEMI-FURNISHED", "maybe")],
+        HOMES_SCHEMA,
+    )
+    out = housing.encode_listings(df).orderBy("home_id").collect()
+    feats = [tuple(r[f] for f in housing.FEATURES) for r in out]
+    assert feats[0] == feats[1] == feats[2]
+    assert out[0].mainroad_yes == 1 and out[0].furnishingstatus_semi_furnished == 1 and out[2].prefarea_yes == 0
