@@ -186,3 +186,13 @@ def test_auc_and_curve_over_many_scores_match_brute_force(spark):
     for r in curve[1::50]:
         assert math.isclose(r.tpr, (pos >= r.threshold).mean(), rel_tol=1e-12)
         assert math.isclose(r.fpr, (neg >= r.threshold).mean(), rel_tol=1e-12)
+
+
+def test_duplicate_count_treats_null_and_nan_as_equal(spark):
+    nan = float("nan")
+    rows = [(1, None, nan), (1, None, nan), (1, None, nan), (2, "a", 1.0), (2, "a ", 1.0)]
+    df = spark.createDataFrame(rows, "k int, s string, x double")
+    r = profiling.duplicate_count(df, "t").first()
+    assert (r.rows, r.duplicate_rows, r.distinct_rows) == (5, 2, 3)
+    m = {x.column_name: x.missing for x in profiling.missing_report(df, "t").collect()}
+    assert m == {"k": 0, "s": 3, "x": 3}
