@@ -13,8 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import stored
@@ -22,7 +21,7 @@ from bizlens.llm.tokens import document_ids, encoding
 from bizlens.plans.workspace import new_run_dir
 
 ROUNDS = 4
-PIECES = "array<struct<doc_id: long, start: long, length: int, offset: int>>"
+PIECES = "part int, place long, doc_id long, start long, length int, offset int"
 
 
 def permuted(index: np.ndarray, size: int, key: int, inverse: bool = False) -> np.ndarray:
@@ -65,74 +64,76 @@ def write_token_shards(
     ``path`` (by default a fresh one on shared storage) with one file in
     ``shard=<n>`` for each shard.  Every document ends with id 0, and null texts
     count as empty; the last sequence of each task is filled up with 0.
+
+    The documents are read twice, first to count the sequences, then to write them,
+    which needs no copy of the ids on disk.  Both times go over one RDD, whose
+    partitions are fixed when it is made; ``documents`` should come from storage, so
+    that a partition's rows keep their order.
     """
-    if len(encoding(vocabulary)._mergeable_ranks) + len(encoding(vocabulary)._special_tokens) > 1 << 16:
+    spark = documents.sparkSession
+    if encoding(vocabulary).n_vocab > 1 << 16:
         raise ValueError("the vocabulary has more ids than 16 bits hold")
-    path = path or new_run_dir(documents.sparkSession, "token-shards")
-    sequences = stored(cut_sequences(documents, vocabulary, sequence_tokens), "token-sequences")
-    counts = sequences.groupBy("part").agg(F.count("*").alias("n")).orderBy("part").collect()
-    first = np.cumsum([0] + [r.n for r in counts])
-    # One row for each task that wrote sequences.
-    starts = documents.sparkSession.createDataFrame(
-        [(r.part, int(at)) for r, at in zip(counts, first, strict=False)], "part int, first long"
-    )
-    slot = _slot(F.col("first") + F.col("place"), int(first[-1]), key)
-    placed = (
-        sequences.join(F.broadcast(starts), "part")
-        .withColumn("slot", slot)
-        .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-    )
-    shards = max(-(-int(first[-1]) // shard_sequences), 1)
+    path = path or new_run_dir(spark, "token-shards")
+    rows = documents.select("doc_id", "text").rdd
+
+    def pieces(part: int, rows: Iterator[Row]) -> Iterator[tuple]:
+        for place, _, held in _sequences(rows, vocabulary, sequence_tokens):
+            for piece in held:
+                yield (part, place, *piece)
+
+    held = stored(spark.createDataFrame(rows.mapPartitionsWithIndex(pieces), PIECES, verifySchema=False), "token-pieces")
+    counts = held.groupBy("part").agg((F.max("place") + 1).alias("n")).orderBy("part").collect()
+    # One number for each task that has sequences.
+    first = dict(zip([r.part for r in counts], np.cumsum([0] + [r.n for r in counts]).tolist(), strict=False))
+    total = sum(r.n for r in counts)
+
+    def sequences(part: int, rows: Iterator[Row]) -> Iterator[tuple]:
+        for place, ids, _ in _sequences(rows, vocabulary, sequence_tokens):
+            slot = int(permuted(np.array([first[part] + place]), total, key)[0])
+            yield slot // shard_sequences, slot, ids
+
     (
-        placed.select("shard", "slot", "ids")
-        .repartitionById(shards, F.col("shard"))
+        spark.createDataFrame(rows.mapPartitionsWithIndex(sequences), "shard int, slot long, ids binary", verifySchema=False)
+        .repartitionById(max(-(-total // shard_sequences), 1), F.col("shard"))
         .sortWithinPartitions("shard", "slot")
         .select("shard", F.col("ids").cast("string").alias("value"))
         .write.partitionBy("shard")
         .option("lineSep", "\n")
         .text(path)
     )
-    return placed.select("slot", "shard", F.explode("pieces").alias("piece")).select(
-        "piece.doc_id",
-        "piece.start",
-        "piece.length",
-        "slot",
-        "shard",
-        (F.col("slot") % shard_sequences * stride(sequence_tokens) + F.col("piece.offset") * 2).alias("byte_offset"),
-        F.lit(path).alias("path"),
+    starts = F.broadcast(spark.createDataFrame(list(first.items()), "part int, first long"))
+    return (
+        held.join(starts, "part")
+        .withColumn("slot", _slot(F.col("first") + F.col("place"), total, key))
+        .select(
+            "doc_id",
+            "start",
+            "length",
+            "slot",
+            F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard"),
+            (F.col("slot") % shard_sequences * stride(sequence_tokens) + F.col("offset") * 2).alias("byte_offset"),
+            F.lit(path).alias("path"),
+        )
     )
 
 
-def cut_sequences(documents: DataFrame, vocabulary: bytes, sequence_tokens: int) -> DataFrame:
-    """The documents' ids as sequences, numbered by task and place, with the documents each holds."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, place = encoding(vocabulary), TaskContext.get().partitionId(), 0
-        buffer, filled, pieces = np.zeros(sequence_tokens, "<u2"), 0, []
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.doc_id.astype("Int64"), batch.text, strict=True):
-                ids, start = document_ids(text, encoder), 0
-                while start < len(ids):
-                    length = min(len(ids) - start, sequence_tokens - filled)
-                    buffer[filled : filled + length] = ids[start : start + length]
-                    pieces.append((None if doc_id is pd.NA else int(doc_id), start, length, filled))
-                    start, filled = start + length, filled + length
-                    if filled == sequence_tokens:
-                        out.append((part, place, buffer.tobytes(), pieces))
-                        place, filled, pieces = place + 1, 0, []
-            yield _frame(out)
-        if filled:
-            buffer[filled:] = 0
-            yield _frame([(part, place, buffer.tobytes(), pieces)])
-
-    return documents.select("doc_id", "text").mapInPandas(cut, f"part int, place long, ids binary, pieces {PIECES}")
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    names = ("doc_id", "start", "length", "offset")
-    rows = [(*row[:3], [dict(zip(names, piece, strict=True)) for piece in row[3]]) for row in rows]
-    return pd.DataFrame(rows, columns=["part", "place", "ids", "pieces"])
+def _sequences(rows: Iterator[Row], vocabulary: bytes, size: int) -> Iterator[tuple[int, bytes, list[tuple]]]:
+    """Each full sequence of a task's documents, and the last: its number, ids and (doc_id, start, length, offset)."""
+    encoder, place = encoding(vocabulary), 0
+    buffer, filled, held = np.zeros(size, "<u2"), 0, []
+    for doc_id, text in rows:
+        ids, start = document_ids(text, encoder), 0
+        while start < len(ids):
+            length = min(len(ids) - start, size - filled)
+            buffer[filled : filled + length] = ids[start : start + length]
+            held.append((doc_id, start, length, filled))
+            start, filled = start + length, filled + length
+            if filled == size:
+                yield place, buffer.tobytes(), held
+                place, filled, held = place + 1, 0, []
+    if filled:
+        buffer[filled:] = 0
+        yield place, buffer.tobytes(), held
 
 
 def _slot(index: Column, size: int, key: int) -> Column:
