@@ -34,6 +34,8 @@ def beside_next(documents: DataFrame, key: str = "doc_id", text: str = "text", r
         guests.select("key", "text", "tie", F.col("host").alias("range"), F.lit(True).alias("guest"))
     )
     within = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last("key"), "tie")
+    # A partition for each range, so that later steps find small parts even where texts grow on the way.
+    both = both.repartitionById(ranges, F.col("range"))
     placed = both.withColumn("place", F.row_number().over(within)).withColumn("next_text", F.lead("text").over(within))
     return placed.select(
         "range", "place", F.col("key").alias(key), F.col("text").alias(text), F.coalesce("next_text", F.lit("")).alias("next_text"), "guest"
