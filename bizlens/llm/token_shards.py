@@ -83,14 +83,17 @@ def write_token_shards(
 
     held = stored(spark.createDataFrame(rows.mapPartitionsWithIndex(pieces), PIECES, verifySchema=False), "token-pieces")
     counts = held.groupBy("part").agg((F.max("place") + 1).alias("n")).orderBy("part").collect()
-    # One number for each task that has sequences.
-    first = dict(zip([r.part for r in counts], np.cumsum([0] + [r.n for r in counts]).tolist(), strict=False))
-    total = sum(r.n for r in counts)
+    # Two numbers for each task that has sequences.
+    number = {r.part: r.n for r in counts}
+    first = dict(zip(number, np.cumsum([0, *number.values()]).tolist(), strict=False))
+    total = sum(number.values())
+    if held.where("start = 0").count() != documents.count():
+        raise RuntimeError("the documents changed while they were read")
 
     def sequences(part: int, rows: Iterator[Row]) -> Iterator[tuple]:
+        slots = permuted(np.arange(number.get(part, 0)) + first.get(part, 0), total, key).tolist()
         for place, ids, _ in _sequences(rows, vocabulary, sequence_tokens):
-            slot = int(permuted(np.array([first[part] + place]), total, key)[0])
-            yield slot // shard_sequences, slot, ids
+            yield slots[place] // shard_sequences, slots[place], ids
 
     (
         spark.createDataFrame(rows.mapPartitionsWithIndex(sequences), "shard int, slot long, ids binary", verifySchema=False)
