@@ -62,12 +62,13 @@ def difference_partition(sizes: list[list[int]]) -> list[list[int]]:
     return placed
 
 
-def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int = 8, groups_per_task: int = 50_000) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): size, text_crc32, shard and slot.
 
     The size is the text's UTF-8 bytes plus 1.  Rows of equal text are one group
     and share a shard (null and empty texts are equal); the shards' total sizes are
-    nearly equal.  Slots number a shard's rows from 0 without gaps.
+    nearly equal.  Slots number a shard's rows from 0 without gaps.  A task combines
+    about ``groups_per_task`` groups.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -81,9 +82,9 @@ def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
         ),
         "shard-rows",
     )
-    # As many partial partitions as the cluster deals shuffles to: a few numbers for each reach the driver.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
+    # One partial partition for each part, of which the driver sees a few numbers.
+    parts = -(-groups.count() // groups_per_task) or 1
 
     def deal(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "group"], ascending=False)

@@ -1,7 +1,8 @@
 """Finding benchmark passages in training text, edited copies included.
 
-Word triples of the test items are counted in the corpus, and the rarest half of
-each item's triples become its seeds.  Where a text holds a seed, Smith-Waterman
+Word triples of the test items are counted in the corpus; those that are common
+phrases, far more frequent than the item's others, are left out, and the rare rest
+are the item's seeds.  Where a text holds a seed, Smith-Waterman
 alignment compares the item with the words around it, so changed, missing or
 added words lower the score instead of hiding the copy.
 """
@@ -13,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
+#: A triple is common if it is in this many times as many documents as the item's median triple.
+COMMON = 10
 MATCHES = "array<struct<item_id: long, score: double, first_word: int, last_word: int>>"
 
 
@@ -40,8 +44,8 @@ class ItemIndex:
         return np.where((a > 0) & (b > 0) & (c > 0), (a * size + b) * size + c, -1)
 
     def words(self, text: str) -> np.ndarray:
-        known = self.vocabulary.get
-        return np.array([known(w, 0) for w in WORD.findall(text.lower())], np.int64)
+        found = WORD.findall(text.lower())
+        return np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.int64, len(found))
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in a text that begin an item's triple, and the triple's number."""
@@ -79,7 +83,7 @@ def find_passages(
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
         index = _index(part, least_words)
-        found.append(_passages("text", _with_rarest_seeds(index, _frequencies(documents, index)), least_score))
+        found.append(_passages("text", _with_rare_seeds(index, _frequencies(documents, index)), least_score))
     nothing = F.array().cast(MATCHES)
     return documents.withColumn("passages", reduce(lambda a, b: F.concat(a, b), found, nothing) if found else nothing)
 
@@ -121,16 +125,22 @@ def _frequencies(documents: DataFrame, index: ItemIndex) -> np.ndarray:
     return frequencies
 
 
-def _with_rarest_seeds(index: ItemIndex, frequencies: np.ndarray) -> ItemIndex:
-    """The index with the rarest half of each item's triples."""
+def _with_rare_seeds(index: ItemIndex, frequencies: np.ndarray) -> ItemIndex:
+    """The index without common triples and without those that no document holds.
+
+    The bound is the item's own median, so an item copied into many documents keeps
+    its seeds.
+    """
     by_item = defaultdict(list)
-    for triple, places in enumerate(index.places):
-        for number, at in places:
+    for triple in np.flatnonzero(frequencies).tolist():
+        for number, at in index.places[triple]:
             by_item[number].append((int(frequencies[triple]), at, triple))
     places = defaultdict(list)
     for number, triples in by_item.items():
-        for _, at, triple in sorted(triples)[: -(-len(triples) // 2)]:
-            places[triple].append((number, at))
+        bound = COMMON * np.median([n for n, _, _ in triples])
+        for n, at, triple in triples:
+            if n <= bound:
+                places[triple].append((number, at))
     kept = sorted(places)
     return ItemIndex(index.vocabulary, index.items, index.triples[kept], [places[t] for t in kept])
 
