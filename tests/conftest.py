@@ -13,24 +13,24 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("bizlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
     )
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bizlens-tests-"))
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    conf = session.sparkContext.getConf()
-    if not conf.get("spark.checkpoint.dir", None) and not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bizlens-tests-"))
     yield session
 
 
