@@ -18,6 +18,9 @@ SEASON_LABELS = {
 }
 
 
+DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -31,7 +34,9 @@ def parse_day_first(c: ColumnOrName, strict: bool = False) -> Column:
     """
     if strict:
         return F.to_date(_col(c), "d/M/yyyy")
-    return F.try_to_date(_col(c), "d/M/yyyy")
+    # The pattern letters alone would also take 001/2/2017 and the year 0000.
+    typed = F.when(_col(c).rlike(DAY_FIRST), _col(c))
+    return F.try_to_date(typed, "d/M/yyyy")
 
 
 def week_ending(c: ColumnOrName) -> Column:

@@ -137,7 +137,7 @@ def impute_mode(
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c]).cast(T.StringType())) for c in cols})
 
 
-def clean_order_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_order_lines(lines: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Raw order lines to the cleaned line table.
 
     Both dates are parsed day-first (unparseable text becomes null), lines
@@ -146,6 +146,7 @@ def clean_order_lines(lines: DataFrame, columns: Sequence[str] | None = None) ->
 
     ``columns`` restricts the output to the columns a job needs (plus
     ``row_id`` and ``order_date``), so only those are read and shuffled.
+    ``keys`` are carried along as they are; a line repeated under another key stays.
     Repeats are removed with a hash ``DISTINCT`` over the kept columns: exact
     copies share every value and distinct lines differ in ``row_id``, so the
     result is the same as deduplicating whole rows.  The filter runs before
@@ -155,7 +156,7 @@ def clean_order_lines(lines: DataFrame, columns: Sequence[str] | None = None) ->
     if columns is not None:
         wanted = {"row_id", "order_date", *columns}
         raw_cols = [c for c in raw_cols if c in wanted]
-    parsed = lines.select(*raw_cols).withColumns(
+    parsed = lines.select(*raw_cols, *keys).withColumns(
         {
             name: expr
             for name, expr in (
@@ -169,4 +170,4 @@ def clean_order_lines(lines: DataFrame, columns: Sequence[str] | None = None) ->
     calendar = {"year": F.year("order_date"), "month": F.month("order_date"), "quarter": F.quarter("order_date")}
     out = parsed.distinct().withColumns(calendar)
     keep = [c for c in CLEAN_LINE_COLUMNS if c in raw_cols or c in calendar]
-    return out.select(*keep)
+    return out.select(*keep, *keys)

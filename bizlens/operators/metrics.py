@@ -112,36 +112,34 @@ def score_counts(pred: DataFrame, label: str, score: str) -> DataFrame:
 def running_totals(df: DataFrame, order_col: str, cols: Sequence[str], descending: bool = False) -> DataFrame:
     """Running sums of ``cols`` in a global order, without a single-partition window.
 
-    Rows are range-partitioned on the order column, so partition ids follow
-    the order; one total per partition is collected (bounded by the partition
-    count), turned into offsets, and each partition adds its offset to a
-    running sum computed inside the partition.  Adds ``cum_<col>`` columns.
+    Rows are dealt to value ranges by fixed cuts, so a row's range depends on its
+    value alone; one total per range is collected and turned into offsets, and each
+    range adds its offset to a running sum of its own.  Adds ``cum_<col>`` columns.
     """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    cuts = sorted(set(df.agg(F.percentile_approx(order_col, shares)).first()[0] or []))
+    at = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(order_col))) if cuts else F.lit(0)
+    ranged = df.withColumn("_range", F.coalesce(-at if descending else at, F.lit(0)))
+    totals = sorted(ranged.groupBy("_range").agg(*[F.sum(c).alias(c) for c in cols]).collect(), key=lambda r: r["_range"])
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ordered = df.repartitionByRange(key).withColumn("_pid", F.spark_partition_id()).persist()
-    totals = sorted(ordered.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in cols]).collect(), key=lambda r: r["_pid"])
-    offsets = {c: {} for c in cols}
-    acc = {c: 0 for c in cols}
-    for r in totals:
-        for c in cols:
-            offsets[c][r["_pid"]] = acc[c]
-            acc[c] += r[c] or 0
-    w = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    out = ordered
+    w = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged
     for c in cols:
-        pairs = []
-        for pid, off in offsets[c].items():
-            pairs += [F.lit(pid), F.lit(off)]
-        offset = F.coalesce(F.create_map(*pairs)[F.col("_pid")], F.lit(0)) if pairs else F.lit(0)
+        before, pairs = 0, []
+        for r in totals:
+            pairs += [F.lit(r["_range"]), F.lit(before)]
+            before += r[c] or 0
+        offset = F.create_map(*pairs)[F.col("_range")] if pairs else F.lit(0)
         out = out.withColumn(f"cum_{c}", F.sum(c).over(w) + offset)
-    return out.drop("_pid")
+    return out.drop("_range")
 
 
 def roc_curve(spark: SparkSession, pred: DataFrame, label: str, score: str) -> DataFrame:
     """ROC points: (0, 0), then one per distinct score in descending order.
 
     Rows are first reduced to one count pair per score; the running sums over
-    the distinct scores are computed range-partitioned (see :func:`running_totals`).
+    the distinct scores are computed by value range (see :func:`running_totals`).
     """
     counts = score_counts(pred, label, score).withColumn("_one", F.lit(1))
     total = counts.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).first()

@@ -117,7 +117,7 @@ def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def _unpivot_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Long ``(column_name, value)`` rows of present numeric values, as double."""
+    """Long ``(column_name, value)`` rows of numeric values, as double; missing ones are null."""
     pairs = F.array(
         *[
             F.struct(
@@ -127,7 +127,7 @@ def _unpivot_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             for c in cols
         ]
     )
-    return df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value").filter(F.col("value").isNotNull())
+    return df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
 
 
 def numeric_summary(long: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -135,7 +135,8 @@ def numeric_summary(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Quartiles come from a distributed exact selection
     (:mod:`bizlens.operators.quantiles`), so no group is ever held in one
-    aggregation buffer; keys are profile groupings such as column names.
+    aggregation buffer; keys are profile groupings such as column names.  A key
+    with only null values has count 0 and null statistics.
     """
     moments = long.groupBy(*keys).agg(
         F.count("value").alias("count"),
@@ -144,8 +145,8 @@ def numeric_summary(long: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = quantile_table(long, keys, "value", QUANTILES, ["p25", "p50", "p75"])
-    return moments.join(quart, list(keys), "inner").select(
+    quart = quantile_table(long.filter(F.col("value").isNotNull()), keys, "value", QUANTILES, ["p25", "p50", "p75"])
+    return moments.join(quart, list(keys), "left").select(
         *keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
@@ -173,13 +174,14 @@ def describe_all(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         out = num
     if texts:
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts])
-        long = df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value").filter(F.col("value").isNotNull())
+        long = df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
+        present = F.col("value").isNotNull()
         counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         txt = counts.groupBy("column_name").agg(
-            F.sum("n").alias("count"),
-            F.count(F.lit(1)).alias("distinct"),
-            F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("top"),
-            F.max("n").alias("freq"),
+            F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("count"),
+            F.count("value").alias("distinct"),
+            F.min_by("value", F.when(present, F.struct(-F.col("n"), F.col("value")))).alias("top"),
+            F.max(F.when(present, F.col("n"))).alias("freq"),
         ).select(
             "column_name",
             F.col("count").cast("bigint").alias("count"),

@@ -116,8 +116,10 @@ def history_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category forecasts side by side: one row per month, one column per category."""
-    fc = segment_forecast(spark, tables_dir).filter(F.col("dimension") == "category").persist()
-    members = sorted(r[0] for r in fc.select("member").distinct().collect())
+    fc = segment_forecast(spark, tables_dir).filter(F.col("dimension") == "category")
+    # Every category has its column, also one whose history is too short to forecast.
+    lines = clean_lines(spark, tables_dir, "category").filter(F.col("category").isNotNull())
+    members = sorted(r[0] for r in lines.select("category").distinct().collect())
     return reports.forecast_pivot(fc, "member", "period", "forecast", members)
 
 

@@ -28,8 +28,11 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], *params) -> str
     parts = []
     for path in paths:
         fs, p = _hadoop_path(spark, path)
-        for status in fs.globStatus(p) or []:
-            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        for found in fs.globStatus(p) or []:
+            files = fs.listFiles(found.getPath(), True)
+            while files.hasNext():
+                status = files.next()
+                parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
     parts += [repr(x) for x in params]
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
@@ -39,6 +42,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def kept_model(spark: SparkSession, name: str, fingerprint: str, loader, fit: Callable[[], object], refit: bool = False):
     """Load model ``name`` for ``fingerprint`` if kept (unless ``refit``), else fit it and keep it."""
     path = os.path.join(shared_root(spark), "bizlens", "models", name, fingerprint)

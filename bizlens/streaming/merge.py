@@ -1,4 +1,4 @@
-"""Incremental upsert of daily line batches into a cleaned table keyed by ``row_id``.
+"""Incremental upsert of line batches into a cleaned table keyed by ``row_id``.
 
 Each batch is cleaned and written as its own ``batch_date`` partition with
 dynamic partition overwrite, so applying a batch again replaces exactly that
@@ -20,20 +20,19 @@ from bizlens.sources.tables import read_table
 BATCH_COLUMN = "batch_date"
 
 
-def batch_key(lines: DataFrame) -> DataFrame:
-    """Tag raw lines with their daily batch: the calendar date of ``ingested_at``."""
-    return lines.withColumn(BATCH_COLUMN, F.to_date("ingested_at"))
+def batch_key(lines: DataFrame, hours: int = 24) -> DataFrame:
+    """Tag raw lines with their batch: the start of the span of ``hours`` that holds ``ingested_at``."""
+    return lines.withColumn(BATCH_COLUMN, F.date_format(F.window("ingested_at", f"{hours} hours")["start"], "yyyy-MM-dd'T'HH"))
 
 
 def upsert_batches(target_dir: str, batches: DataFrame) -> None:
-    """Merge one or more tagged daily batches into the target table.
+    """Merge one or more tagged batches into the target table.
 
     Lines are cleaned per batch (exact repeats once, unparseable order dates
-    left out); every batch present in ``batches`` replaces its own partition.
-    The batch of a line is the date of its ``ingested_at``, so it is derived
-    after cleaning rather than joined back.
+    left out); every batch present in ``batches`` replaces its own partition, so
+    a batch comes whole.  Where a day arrives in parts, tag each part on its own.
     """
-    cleaned = clean_order_lines(batches.drop(BATCH_COLUMN)).withColumn(BATCH_COLUMN, F.to_date("ingested_at"))
+    cleaned = clean_order_lines(batches, keys=[BATCH_COLUMN])
     (
         cleaned.repartitionByRange(BATCH_COLUMN, "row_id")
         .write.mode("overwrite")
@@ -45,15 +44,17 @@ def upsert_batches(target_dir: str, batches: DataFrame) -> None:
 
 def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
     """One row per ``row_id``: the version from the newest batch (then newest ingestion)."""
-    rows = spark.read.parquet(target_dir)
+    return _newest(spark.read.parquet(target_dir)).select(*CLEAN_LINE_COLUMNS)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
     newest = Window.partitionBy("row_id").orderBy(F.col(BATCH_COLUMN).desc(), F.col("ingested_at").desc())
-    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).select(*CLEAN_LINE_COLUMNS)
+    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def compact(spark: SparkSession, target_dir: str, out_dir: str) -> None:
     """Write the merged view as a fresh base table (one version per ``row_id``)."""
-    merged = read_merged(spark, target_dir).withColumn(BATCH_COLUMN, F.to_date("ingested_at"))
-    merged.write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(out_dir)
+    _newest(spark.read.parquet(target_dir)).write.partitionBy(BATCH_COLUMN).parquet(out_dir)
 
 
 def sales_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,33 +1,23 @@
 """Weekly sales per region kept current from the order-line stream.
 
-Running totals per (region, week) live in Spark's state store.  The key
-space is regions x calendar weeks, so the state stays small while lines for
-any past week -- even a year late -- still update their week.  Each
-micro-batch's updated weeks are written under ``updates/batch_id=N``,
-overwriting that folder if the batch is replayed, so a restart never counts
-a line twice; the current table is the latest update of every week.
+Each micro-batch stores the lines that no earlier one had and writes their totals
+per region and week under ``totals/batch_id=N``.  A replayed batch replaces its own
+folder, so a restart never counts a line twice, and a line of any past week, even a
+year late, still counts.  The current table adds up the batches' totals.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bizlens.functions.dates import parse_day_first, week_ending
+from bizlens.functions.dates import week_ending
 from bizlens.functions.numeric import money
 from bizlens.plans.workspace import new_run_dir
-from bizlens.streaming.feed import DEFAULT_REPEAT_WINDOW, dedupe_feed, read_feed
-
-
-def weekly_updates(lines: DataFrame, repeat_window: str = DEFAULT_REPEAT_WINDOW) -> DataFrame:
-    parsed = lines.withColumn("order_date", parse_day_first("order_date")).filter(F.col("order_date").isNotNull())
-    deduped = dedupe_feed(parsed, repeat_window)
-    return deduped.groupBy("region", week_ending("order_date").alias("week")).agg(
-        F.sum(money("sales")).alias("_sales"), F.count(F.lit(1)).alias("lines")
-    )
+from bizlens.streaming.feed import clean_feed, feed_source, read_feed, start_batches, store_new_lines
 
 
 def start_weekly_stream(
@@ -39,28 +29,23 @@ def start_weekly_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    updates_dir = os.path.join(table_dir, "updates")
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "region", "week", F.coalesce(F.col("_sales").cast("double"), F.lit(0.0)).alias("sales"), "lines"
+        fresh = store_new_lines(batch, batch_id, os.path.join(table_dir, "lines"))
+        totals = fresh.groupBy("region", week_ending("order_date").alias("week")).agg(
+            F.sum(money("sales")).alias("sales"), F.count(F.lit(1)).alias("lines")
         )
-        out.write.mode("overwrite").parquet(os.path.join(updates_dir, f"batch_id={batch_id}"))
+        totals.write.mode("overwrite").parquet(os.path.join(table_dir, "totals", f"batch_id={batch_id}"))
 
-    agg = weekly_updates(read_feed(spark, source_dir, file_glob, max_files_per_trigger))
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    lines = clean_feed(read_feed(spark, source_dir, file_glob, max_files_per_trigger))
+    columns = lines.select("row_id", "ingested_at", "region", "order_date", "sales")
+    return start_batches(columns, write_batch, checkpoint_dir, available_now)
 
 
 def read_weekly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current weekly totals: the latest written update of every (region, week)."""
-    updates = spark.read.parquet(os.path.join(table_dir, "updates"))
-    latest = Window.partitionBy("region", "week").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_rn", F.row_number().over(latest))
-        .filter(F.col("_rn") == 1)
-        .select("region", "week", "sales", "lines")
+    """Current weekly totals: the sum of the batches' totals for every (region, week)."""
+    totals = spark.read.parquet(os.path.join(table_dir, "totals"))
+    return totals.groupBy("region", "week").agg(
+        F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)).alias("sales"), F.sum("lines").alias("lines")
     )
 
 
@@ -68,5 +53,6 @@ def weekly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed under ``tables_dir`` into the weekly table and return its current state."""
     run = new_run_dir(spark, "weekly_sales_stream")
     table_dir, checkpoint = os.path.join(run, "table"), os.path.join(run, "checkpoint")
-    start_weekly_stream(spark, tables_dir, table_dir, checkpoint, file_glob="order_lines.parquet").awaitTermination()
+    source_dir, file_glob = feed_source(spark, tables_dir)
+    start_weekly_stream(spark, source_dir, table_dir, checkpoint, file_glob).awaitTermination()
     return read_weekly_table(spark, table_dir)

@@ -196,3 +196,30 @@ def test_duplicate_count_treats_null_and_nan_as_equal(spark):
     assert (r.rows, r.duplicate_rows, r.distinct_rows) == (5, 2, 3)
     m = {x.column_name: x.missing for x in profiling.missing_report(df, "t").collect()}
     assert m == {"k": 0, "s": 3, "x": 3}
+
+
+def test_day_first_dates_take_only_real_short_dates(spark):
+    typed = ["1/2/2017", "01/02/2017", "001/2/2017", "1/2/0000", "1/2/2017\n", "31/02/2017"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(typed)], "i int, s string")
+    got = [r.d is not None for r in df.select("i", parse_day_first("s").alias("d")).orderBy("i").collect()]
+    assert got == [True, True, False, False, False, False]
+
+
+def test_all_null_columns_are_described(spark):
+    from bizlens.operators.profiling import describe_all
+
+    df = spark.createDataFrame([(1, None, None), (2, None, None)], "a int, b double, c string")
+    got = {r.column_name: r["count"] for r in describe_all(df).collect()}
+    assert got == {"a": 2, "b": 0, "c": 0}
+
+
+def test_auc_over_many_scores_does_not_depend_on_the_cache(spark):
+    from bizlens.operators.metrics import roc_auc
+
+    rows = spark.range(20000).selectExpr("int(id % 3 = 0) AS y", "double(id % 3 = 0) * 0.3 + (id * 7919 % 20011) / 20011 AS s")
+    auc = roc_auc(rows, "y", "s")
+    spark.catalog.clearCache()
+    pdf = rows.toPandas()
+    rank = pdf.s.rank()
+    p, n = pdf.y.sum(), (1 - pdf.y).sum()
+    assert abs(auc.first()["auc"] - (rank[pdf.y == 1].sum() - p * (p + 1) / 2) / (p * n)) < 1e-9

@@ -90,6 +90,17 @@ def test_merge_equals_clean_for_any_batching_and_replay(spark, data_root):
     got = spark_rows(merge.read_merged(spark, target))
     want = spark_rows(sales.clean_lines(spark, tables))
     frames_match(got, want, ["row_id"])
+    # half days applied one after the other, then folded into one table
+    early = F.col("ingested_at") < F.lit("2015-03-01")
+    halves = merge.batch_key(read_table(spark, tables, "order_lines").filter(early), hours=12)
+    want = spark_rows(sales.clean_lines(spark, tables).filter(early))
+    assert len(want) > 10
+    parts = tempfile.mkdtemp(prefix="merge-halves-")
+    for noon in (False, True):
+        merge.upsert_batches(parts, halves.filter(F.col(merge.BATCH_COLUMN).endswith("T12") == noon))
+    frames_match(spark_rows(merge.read_merged(spark, parts)), want, ["row_id"])
+    merge.compact(spark, parts, f"{parts}-compact")
+    frames_match(spark_rows(merge.read_merged(spark, f"{parts}-compact")), want, ["row_id"])
 
 
 def test_merge_replaces_a_present_row(spark, data_root):
@@ -100,7 +111,23 @@ def test_merge_replaces_a_present_row(spark, data_root):
     one = raw.filter(F.col("row_id") == raw.agg(F.min("row_id")).first()[0])
     # a later batch carrying a corrected sales value for an existing row_id
     newer = one.withColumn("sales", F.lit(1.2345)).withColumn("ingested_at", F.col("ingested_at") + F.expr("interval 9000 days"))
-    merge.upsert_batches(target, newer)
+    merge.upsert_batches(target, merge.batch_key(newer))
     merged = merge.read_merged(spark, target)
     assert merged.filter(F.col("row_id") == one.first()["row_id"]).first()["sales"] == 1.2345
     assert merged.count() == sales.clean_lines(spark, tables).count()
+
+
+def test_late_files_and_folder_tables_lose_no_line(spark, data_root, landing):
+    """Files land newest first, as the parts of a folder table; both streams still hold every line."""
+    tables = tempfile.mkdtemp(prefix="folder-feed-")
+    folder = os.path.join(tables, "order_lines.parquet")
+    os.makedirs(folder)
+    run = tempfile.mkdtemp(prefix="late-")
+    for i in reversed(range(4)):
+        pq.write_table(landing[i], os.path.join(folder, f"part-{i}.parquet"))
+        source, glob = feed.feed_source(spark, tables)
+        feed.start_clean_stream(spark, source, f"{run}/table", f"{run}/checkpoint", glob).awaitTermination()
+    want = duck_query(q.SALES_CLEAN_SQL, os.path.join(data_root, "odd"))
+    frames_match(spark_rows(feed.read_clean_stream_table(spark, f"{run}/table")), want, ["row_id"])
+    weeks = duck_query(q.WEEKLY_SALES_STREAM_SQL, os.path.join(data_root, "odd"))
+    frames_match(spark_rows(weekly.weekly_sales_stream(spark, tables)), weeks, ["region", "week"])
