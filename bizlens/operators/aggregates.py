@@ -155,3 +155,19 @@ def top_k(df: DataFrame, order_col: str, k: int, tie: str, rank: str = "rank") -
     top = df.orderBy(F.col(order_col).desc_nulls_last(), F.col(tie).asc()).limit(k)
     w = Window.orderBy(F.col(order_col).desc_nulls_last(), F.col(tie).asc())
     return top.withColumn(rank, F.row_number().over(w))
+
+
+def rank_by_probability(df: DataFrame, group: str, probability: str, tie: str, out: str, parts: int = 4096) -> DataFrame:
+    """Rank from 1 within ``group``, highest probability first, ties to the smaller ``tie``.
+
+    Each group is ranked in parts of the probability's range, which start after the
+    rows of the parts before, so one large group does not end up in one task.
+    """
+    df = df.withColumn("_part", F.floor((1 - F.col(probability)) * parts))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy(group, "_part").count().select(
+        F.col(group).alias("_group"), F.col("_part").alias("_p"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start")
+    )
+    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(F.col(probability).desc(), tie))
+    ranked = df.withColumn("_within", within).join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_p")))
+    return ranked.withColumn(out, (F.col("_start") + F.col("_within")).cast("int")).drop("_part", "_within", "_group", "_p", "_start")

@@ -9,9 +9,9 @@ levels.
 
 from __future__ import annotations
 
-import json
-import os
+from functools import cache
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from bizlens.operators import metrics, models, profiling
 from bizlens.operators.features import balanced_weights as add_balanced_weights
 from bizlens.operators.features import dummy_columns, dummy_names, scaling_stats, seeded_split, standardize
 from bizlens.operators.cleaning import column_means
+from bizlens.plans.registry import input_fingerprint, kept_model, kept_values
 from bizlens.plans.workspace import ensure_checkpoint_dir, new_run_dir
-from bizlens.sources.tables import read_table
+from bizlens.sources.tables import read_table, table_path
 
 CONSTANT_COLUMNS = ["employee_count", "over18", "standard_hours"]
 NUMERIC = [
@@ -211,13 +212,28 @@ def fit_logistic(train: DataFrame):
     return models.fit_logistic(weighted, FEATURES, "label", weight="weight", c=1.0, max_iter=1000)
 
 
-def attrition_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def input_key(spark: SparkSession, tables_dir: str) -> str:
+    return input_fingerprint(spark, [table_path(tables_dir, "employees")], FEATURES)
+
+
+def risk_model(spark: SparkSession, tables_dir: str):
+    """The kept logistic model with the means and scaling its input needs; fitted first if none is kept."""
+    key = input_key(spark, tables_dir)
+    prepared = cache(lambda: prepared_split(spark, tables_dir))
+    preparation = kept_values(spark, "attrition_preparation", key, lambda: dict(zip(("means", "scaling"), prepared()[1:], strict=True)))
+    fit = lambda: fit_logistic(prepared()[0].filter(F.col("split") == "train"))
+    return kept_model(spark, "attrition_logistic", key, LogisticRegressionModel, fit), preparation
+
+
+def attrition_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall, F1 and ROC AUC of three classifiers on the test fifth.
 
-    The fitted models and the scaling statistics are saved for scoring.
+    The fitted models are kept with the means and scaling, for scoring.
     """
     ensure_checkpoint_dir(spark)
+    key = input_key(spark, tables_dir)
     data, means, stats = prepared_split(spark, tables_dir)
+    kept_values(spark, "attrition_preparation", key, lambda: {"means": means, "scaling": stats})
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     weighted = add_balanced_weights(train, "label")
@@ -226,14 +242,10 @@ def attrition_models(spark: SparkSession, tables_dir: str, model_dir: str | None
         "random_forest": models.fit_forest_classifier(weighted, FEATURES, "label", weight="weight"),
         "gradient_boosting": models.fit_boosted_classifier(train, FEATURES, "label"),
     }
-    model_dir = model_dir or new_run_dir(spark, "attrition_models")
-    spark.createDataFrame([(json.dumps({"means": means, "scaling": stats}),)], "params string").write.mode(
-        "overwrite"
-    ).json(os.path.join(model_dir, "preparation"))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC", numBins=0)
     rows = []
     for name, model in fitted.items():
-        model.write().overwrite().save(os.path.join(model_dir, name))
+        kept_model(spark, f"attrition_{name}", key, type(model), lambda model=model: model, refit=True)
         scored = model.transform(models.assemble(test, FEATURES)).withColumn(
             "_p1", models.vector_to_array("probability")[1]
         )
@@ -248,16 +260,43 @@ def attrition_models(spark: SparkSession, tables_dir: str, model_dir: str | None
 
 def attrition_coefficient_importance(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` largest standardized logistic coefficients, signs kept."""
-    data, _, _ = prepared_split(spark, tables_dir)
-    model = fit_logistic(data.filter(F.col("split") == "train"))
+    model, _ = risk_model(spark, tables_dir)
     return models.ranked_terms(spark, FEATURES, model.coefficients.toArray(), k, by_abs=True, value_name="coefficient")
 
 
+def scored_employees(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, LogisticRegressionModel]:
+    """Every employee's standardized features and probability of leaving, and the model that gave it."""
+    model, preparation = risk_model(spark, tables_dir)
+    everyone = encode_employees(employees(spark, tables_dir), preparation["means"])
+    scaled = standardize(everyone, FEATURES, stats=preparation["scaling"])
+    return models.predict_probability(model, scaled, FEATURES, "probability"), model
+
+
 def attrition_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of leaving for every employee, labelled or not, from the logistic model."""
-    data, means, stats = prepared_split(spark, tables_dir)
-    model = fit_logistic(data.filter(F.col("split") == "train"))
-    everyone = encode_employees(employees(spark, tables_dir), means)
-    scaled = standardize(everyone, FEATURES, stats=stats)
-    scored = models.predict_probability(model, scaled, FEATURES, "probability")
+    scored, _ = scored_employees(spark, tables_dir)
     return scored.select("employee_number", "probability", (F.col("probability") > 0.5).alias("predicted"))
+
+
+def retention_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current employees by their chance of leaving within their department, and what raises it most.
+
+    ``top_factor`` is the feature that adds most to the model's score; it is null
+    for an employee whose every feature speaks for staying.
+    """
+    scored, model = scored_employees(spark, tables_dir)
+    weights = zip(FEATURES, model.coefficients.toArray(), strict=True)
+    terms = [F.struct((F.col(f) * F.lit(-float(w))).alias("lowers"), F.lit(f).alias("factor")) for f, w in weights]
+    top = scored.select("employee_number", "probability", F.array_min(F.array(*terms)).alias("top"))
+    staying = employees(spark, tables_dir).where("attrition = 'No'")
+    staying = staying.select("employee_number", F.coalesce(canonical_department(), "department").alias("department"))
+    raises = F.col("top.lowers") < 0
+    ranked = agg.rank_by_probability(staying.join(top, "employee_number"), "department", "probability", "employee_number", "risk_rank")
+    return ranked.select(
+        "employee_number",
+        "department",
+        "probability",
+        "risk_rank",
+        F.when(raises, F.col("top.factor")).alias("top_factor"),
+        F.when(raises, -F.col("top.lowers")).alias("contribution"),
+    )

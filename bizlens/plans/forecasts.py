@@ -8,6 +8,8 @@ the period they forecast.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -160,41 +162,73 @@ def forecast_explorer(spark: SparkSession, tables_dir: str, dimension: str = "ca
     return ok.unionByName(short)
 
 
-def sales_forecast_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MAE, RMSE and MAPE of SARIMA, changepoint trend and boosted trees on the last three months.
+#: Forecast models by name; of equally good ones the first is preferred.
+FORECASTERS = ("sarima", "trend_seasonal", "boosted_trees")
+
 
-    All three are scored multi-step from models fitted without those months,
-    and each row carries the model's next three forecasts after the last month.
+def compare_models(ts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each series' holdout errors and next three forecasts under SARIMA, changepoint trend and boosted trees.
+
+    All three are scored multi-step on the last three months, from models fitted
+    without those, and refitted on the whole series for the forecasts.
     """
-    ts = total_monthly(spark, tables_dir).persist()
-    sar = forecasting.sarima_series(ts, SERIES_KEYS, "month_end", "sales")
-    sar_bt = sar.filter(F.col("kind") == "backtest").select("month_end", "actual", F.col("forecast").alias("predicted"))
-    sar_fc = sar.filter(F.col("kind") == "forecast").select("step", "forecast")
-    trend = forecasting.trend_seasonal_series(ts, SERIES_KEYS, "month_end", "sales")
-    tr_bt = trend.filter(F.col("kind") == "backtest").select("month_end", "actual", F.col("yhat").alias("predicted"))
-    tr_fc = trend.filter(F.col("kind") == "forecast").select(
-        F.row_number().over(Window.orderBy("month_end")).alias("step"), F.col("yhat").alias("forecast")
-    )
-    split = series.holdout_split(ts, SERIES_KEYS, "month_end", 3)
+    sar = forecasting.sarima_series(ts, keys, "month_end", "sales").persist()
+    sar_bt = sar.filter(F.col("kind") == "backtest").select(*keys, "month_end", "actual", F.col("forecast").alias("predicted"))
+    sar_fc = sar.filter(F.col("kind") == "forecast").select(*keys, "step", "forecast")
+    trend = forecasting.trend_seasonal_series(ts, keys, "month_end", "sales").persist()
+    tr_bt = trend.filter(F.col("kind") == "backtest").select(*keys, "month_end", "actual", F.col("yhat").alias("predicted"))
+    step = F.row_number().over(Window.partitionBy(*keys).orderBy("month_end"))
+    tr_fc = trend.filter(F.col("kind") == "forecast").select(*keys, step.alias("step"), F.col("yhat").alias("forecast"))
+    split = series.holdout_split(ts, keys, "month_end", 3)
     train = split.filter(F.col("split") == "train").drop("split")
-    test = split.filter(F.col("split") == "test").select("month_end", F.col("sales").alias("actual"))
-    gb_multi = forecasting.boosted_series_forecast(train, SERIES_KEYS, "month_end", "sales", 3, min_periods=12, **DASHBOARD)
-    gb_bt = gb_multi.join(test, "month_end").select("month_end", "actual", F.col("forecast").alias("predicted"))
-    gb_fc = forecasting.boosted_series_forecast(ts, SERIES_KEYS, "month_end", "sales", 3, **DASHBOARD).select("step", "forecast")
-    scored = (
-        sar_bt.withColumn("model", F.lit("sarima"))
-        .unionByName(tr_bt.withColumn("model", F.lit("trend_seasonal")))
-        .unionByName(gb_bt.withColumn("model", F.lit("boosted_trees")))
+    test = split.filter(F.col("split") == "test").select(*keys, "month_end", F.col("sales").alias("actual"))
+    gb_multi = forecasting.boosted_series_forecast(train, keys, "month_end", "sales", 3, min_periods=12, **DASHBOARD)
+    gb_bt = gb_multi.join(test, [*keys, "month_end"]).select(*keys, "month_end", "actual", F.col("forecast").alias("predicted"))
+    gb_fc = forecasting.boosted_series_forecast(ts, keys, "month_end", "sales", 3, **DASHBOARD).select(*keys, "step", "forecast")
+    named = lambda parts: reduce(
+        DataFrame.unionByName, [part.withColumn("model", F.lit(name)) for name, part in zip(FORECASTERS, parts, strict=True)]
     )
-    errs = forecasting.error_summary(scored, ["model"])
-    fcs = (
-        sar_fc.withColumn("model", F.lit("sarima"))
-        .unionByName(tr_fc.withColumn("model", F.lit("trend_seasonal")))
-        .unionByName(gb_fc.withColumn("model", F.lit("boosted_trees")))
-    )
-    wide = fcs.groupBy("model").pivot("step", [1, 2, 3]).agg(F.first("forecast"))
+    return forecasting.error_summary(named([sar_bt, tr_bt, gb_bt]), [*keys, "model"]), named([sar_fc, tr_fc, gb_fc])
+
+
+def sales_forecast_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and MAPE of three models on the last three months, and each one's next three forecasts."""
+    errors, forecasts = compare_models(total_monthly(spark, tables_dir).persist(), SERIES_KEYS)
+    wide = forecasts.groupBy("model").pivot("step", [1, 2, 3]).agg(F.first("forecast"))
     wide = wide.select("model", *[F.col(str(s)).alias(f"forecast_{s}") for s in (1, 2, 3)])
-    return errs.join(wide, "model", "left")
+    return errors.drop(*SERIES_KEYS).join(wide, "model", "left")
+
+
+def coherent_demand_forecast(spark: SparkSession, tables_dir: str, least_months: int = 36) -> DataFrame:
+    """Three months of sales for every region and sub-category, with totals that agree.
+
+    Each (region, sub_category) cell is forecast by the model that did best on its
+    own last three months, over the calendar of all lines.  Regions, sub-categories
+    and the total are sums over the cells.  A feed of fewer than ``least_months``
+    months gives no rows.
+    """
+    cell = ["region", "sub_category"]
+    totals = series.resample_monthly(clean_lines(spark, tables_dir, *cell, "sales"), "order_date", "sales", cell, label="start").persist()
+    first, last = totals.agg(F.min("month_start"), F.max("month_start")).first()
+    months = 0 if last is None else 12 * (last.year - first.year) + last.month - first.month + 1
+    # Zero sales in the first and last month stretch every cell to the whole calendar.
+    ends = totals.select(*cell).distinct().select(*cell, F.explode(F.array(F.lit(first), F.lit(last))).alias("month_start"), F.lit(0.0).alias("sales"))
+    ts = series.resample_monthly(totals.unionByName(ends), "month_start", "sales", cell).where(F.lit(months >= least_months)).persist()
+    errors, forecasts = compare_models(ts, cell)
+    order = F.array_position(F.array(*map(F.lit, FORECASTERS)), F.col("model"))
+    rank = F.struct(F.coalesce("rmse", F.lit(float("inf"))), order)
+    best = errors.groupBy(*cell).agg(F.min_by("model", rank).alias("model"))
+    cells = forecasts.join(best, [*cell, "model"])
+    levels = [("cell", *map(F.col, cell), F.col("model"))]
+    levels += [("region", F.col("region"), None, None), ("sub_category", None, F.col("sub_category"), None), ("total", None, None, None)]
+    text = lambda column: F.lit(None).cast("string") if column is None else column
+    member = [F.struct(F.lit(n).alias("level"), text(r).alias("region"), text(s).alias("sub_category"), text(m).alias("model")) for n, r, s, m in levels]
+    return (
+        cells.select(F.explode(F.array(*member)).alias("at"), "step", "forecast")
+        .groupBy("at.level", "at.region", "at.sub_category", "step", "at.model")
+        .agg(F.sum("forecast").alias("forecast"))
+        .select("level", "region", "sub_category", "step", F.last_day(F.add_months(F.lit(last), F.col("step"))).alias("period"), "forecast", "model")
+    )
 
 
 # ---------------------------------------------------------------------------

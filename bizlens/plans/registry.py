@@ -9,10 +9,11 @@ file's path, length and modification time, so new data means a new fit.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.plans.workspace import shared_root
 
@@ -47,9 +48,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def _kept_path(spark: SparkSession, name: str, fingerprint: str) -> str:
+    return os.path.join(shared_root(spark), "bizlens", "models", name, fingerprint)
+
+
+def kept_table(spark: SparkSession, name: str, fingerprint: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table kept beside the models; its rows must follow from what ``fingerprint`` covers."""
+    path = _kept_path(spark, name, fingerprint)
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def kept_values(spark: SparkSession, name: str, fingerprint: str, build: Callable[[], dict]) -> dict:
+    """A few statistics, such as fill values, kept beside the models that need them."""
+    table = kept_table(spark, name, fingerprint, lambda: spark.createDataFrame([(json.dumps(build()),)], "values string"))
+    return json.loads(table.first()["values"])
+
+
 def kept_model(spark: SparkSession, name: str, fingerprint: str, loader, fit: Callable[[], object], refit: bool = False):
     """Load model ``name`` for ``fingerprint`` if kept (unless ``refit``), else fit it and keep it."""
-    path = os.path.join(shared_root(spark), "bizlens", "models", name, fingerprint)
+    path = _kept_path(spark, name, fingerprint)
     if not refit and exists(spark, os.path.join(path, "metadata")):
         return loader.load(path)
     model = fit()

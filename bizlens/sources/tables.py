@@ -89,6 +89,9 @@ EMPLOYEES_SCHEMA = T.StructType(
     ]
 )
 
+#: How timestamps are written in CSV exports.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "homes": HOMES_SCHEMA,
@@ -119,3 +122,24 @@ def read_csv(
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, record: str) -> DataFrame:
+    """CSV export with a header, read as ``schema``; column ``record`` holds the text of records that do not fit.
+
+    Quoted fields may hold line breaks, quotes are doubled, an empty field is null
+    and ``""`` is empty text.  A file with line breaks in fields cannot be split, so
+    large exports should consist of many files.
+    """
+    options = {
+        "header": True,
+        "multiLine": True,
+        "lineSep": "\n",
+        "escape": '"',
+        "emptyValue": "",
+        # Stands for an empty field, so it must be text that no field holds.
+        "nullValue": "\0",
+        "timestampFormat": CSV_TIMESTAMP,
+        "columnNameOfCorruptRecord": record,
+    }
+    return spark.read.options(**options).schema(T.StructType([*schema.fields, T.StructField(record, T.StringType())])).csv(path)
