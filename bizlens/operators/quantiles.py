@@ -2,11 +2,11 @@
 
 For every target rank the value bracket is narrowed with bounded histograms:
 each pass counts the rows of each open bracket in ``bins`` equal-width bins
-(one small aggregate for all targets), and the bin holding the rank becomes
-the next bracket.  When a bracket holds at most ``max_exact`` distinct values
-they are read as (value, count) pairs and the rank is resolved exactly.  Every
-pass returns at most ``targets x bins`` rows, so memory never grows with the
-data; only the number of groups (for example profiled columns) must be modest.
+(one small aggregate for all targets), and the smallest and largest value of the
+bin holding the rank become the next bracket, until both are the same value.  Both
+ends of a bracket fall into different bins, so every pass narrows it.  A pass
+returns at most ``targets x bins`` rows, so memory never grows with the data; only
+the number of groups (for example profiled columns) must be modest.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _ranks(n: int, qs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
 
 
 def exact_quantiles(
-    long: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], bins: int = 1024, max_exact: int = 50000, max_passes: int = 12
+    long: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], bins: int = 4096
 ) -> dict[tuple, dict[float, float]]:
     """Linear-interpolation quantiles (position q(n - 1)) of ``value`` per key group."""
     keys = list(keys)
@@ -44,57 +44,30 @@ def exact_quantiles(
         for lo_r, hi_r, _ in wanted[gk].values():
             for r in (lo_r, hi_r):
                 if not any(t["group"] == gk and t["rank"] == r for t in targets.values()):
-                    targets[len(targets)] = {"group": gk, "rank": r, "lo": g["lo"], "hi": g["hi"], "below": 0, "done": g["lo"] == g["hi"], "value": g["lo"] if g["lo"] == g["hi"] else None}
+                    targets[len(targets)] = {"group": gk, "rank": r, "lo": g["lo"], "hi": g["hi"], "below": 0}
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data.select(*keys).schema.fields)
     t_schema = ", ".join(filter(None, ["_t int", key_schema, "_lo double", "_hi double"]))
-    for _ in range(max_passes):
-        open_t = {i: t for i, t in targets.items() if not t["done"]}
-        if not open_t:
-            break
+    while open_t := {i: t for i, t in targets.items() if t["lo"] != t["hi"]}:
         tdf = spark.createDataFrame([(i, *t["group"], t["lo"], t["hi"]) for i, t in open_t.items()], t_schema)
         # the target table is bounded by groups x ranks, so it is broadcast
         inside = data.join(F.broadcast(tdf), keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        width = (F.col("_hi") - F.col("_lo")) / bins
-        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("int"), F.lit(bins - 1))
+        share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+        b = F.least(F.floor(share * bins).cast("int"), F.lit(bins - 1))
         hist = inside.groupBy("_t", b.alias("_b")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx"),
-            F.approx_count_distinct("_v", 0.05).alias("d"),
+            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")
         ).collect()
         per: dict[int, list] = {}
         for r in hist:
             per.setdefault(r["_t"], []).append(r)
-        resolve = []
         for i, t in open_t.items():
             need = t["rank"] - t["below"]
             for r in sorted(per.get(i, []), key=lambda x: x["_b"]):
                 if need < r["c"]:
                     t["lo"], t["hi"] = r["mn"], r["mx"]
-                    if r["mn"] == r["mx"]:
-                        t["done"], t["value"] = True, r["mn"]
-                    elif r["d"] <= max_exact:
-                        resolve.append(i)
                     break
                 need -= r["c"]
                 t["below"] += r["c"]
-        if resolve:
-            rdf = spark.createDataFrame([(i, *targets[i]["group"], targets[i]["lo"], targets[i]["hi"]) for i in resolve], t_schema)
-            pairs = (
-                data.join(F.broadcast(rdf), keys)
-                .filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                .groupBy("_t", "_v").count().collect()
-            )
-            vals: dict[int, list] = {}
-            for r in pairs:
-                vals.setdefault(r["_t"], []).append((r["_v"], r["count"]))
-            for i in resolve:
-                t = targets[i]
-                need = t["rank"] - t["below"]
-                for v, c in sorted(vals.get(i, [])):
-                    if need < c:
-                        t["done"], t["value"] = True, v
-                        break
-                    need -= c
-    by_rank = {(t["group"], t["rank"]): t["value"] for t in targets.values()}
+    by_rank = {(t["group"], t["rank"]): t["lo"] for t in targets.values()}
     out: dict[tuple, dict[float, float]] = {}
     for gk, ranks in wanted.items():
         out[gk] = {}

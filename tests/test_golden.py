@@ -162,8 +162,8 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark):
     rows = [("a", float(v)) for v in vals] + [("b", 5.0)] * 3 + [("c", 1.0), ("c", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.25, 0.5, 0.75, 0.9]
-    # a tiny histogram and exact threshold force several narrowing passes
-    res = exact_quantiles(df, ["g"], "v", qs, bins=4, max_exact=10)
+    # a tiny histogram forces many narrowing passes
+    res = exact_quantiles(df, ["g"], "v", qs, bins=4)
     for q in qs:
         assert math.isclose(res[("a",)][q], float(np.quantile(vals, q)), rel_tol=1e-12)
         assert res[("b",)][q] == 5.0
