@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.operators import profiling
-from bizlens.sources.tables import read_table
+from bizlens.sources.tables import read_table, table_path
 
 RAW_TABLES = ("order_lines", "homes", "employees")
 HR_CATEGORICAL = ("attrition", "department", "job_role", "business_travel", "over_time")
@@ -23,7 +23,9 @@ def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _each_table(spark, tables_dir, lambda df, t: profiling.column_kinds(spark, df, t))
+    """Column kinds as the files themselves declare them."""
+    parts = [profiling.column_kinds(spark, spark.read.parquet(table_path(tables_dir, t)), t) for t in RAW_TABLES]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

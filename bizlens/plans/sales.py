@@ -1,8 +1,8 @@
-"""Sales jobs over the raw ``order_lines`` feed.
+"""Sales jobs over ``order_lines``: the raw feed, or the table cleaned from it.
 
-Every job cleans the raw lines the same way (:func:`clean_lines`): day-first
-date parsing, lines without an order date dropped, exact repeats kept once,
-NaN sales as null.  Money is summed as fixed-point decimal, so totals are
+Every job gets its lines from :func:`clean_lines`.  Raw lines are cleaned the
+same way for all: day-first date parsing, lines without an order date dropped,
+exact repeats kept once, NaN sales as null.  Money is summed as fixed-point decimal, so totals are
 exact and repeatable however the work is partitioned.
 """
 
@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import calendar_features, month_start, parse_day_first, season
-from bizlens.functions.numeric import money_sum, nan_to_null, safe_div
+from bizlens.functions.numeric import money, money_sum, nan_to_null, safe_div
 from bizlens.operators import aggregates as agg
 from bizlens.operators import series
 from bizlens.operators.cleaning import CLEAN_LINE_COLUMNS, clean_order_lines, filter_in
 from bizlens.plans.workspace import new_run_dir
-from bizlens.sources.tables import read_table
+from bizlens.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,18 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The cleaned lines as a lazy plan over the raw feed.
+    """The cleaned lines as a lazy plan over ``order_lines.parquet``.
 
     With ``columns`` only those (plus ``row_id``, ``order_date`` and the
-    calendar columns) are read, deduplicated and returned.
+    calendar columns) are read, deduplicated and returned.  Where
+    :func:`write_clean_lines` wrote the table, known by its order dates being
+    dates, it is read as it is, without parsing or a shuffle.
     """
-    return clean_order_lines(raw_lines(spark, tables_dir), list(columns) if columns else None)
+    table = spark.read.parquet(table_path(tables_dir, "order_lines"))
+    if dict(table.dtypes).get("order_date") != "date":
+        return clean_order_lines(raw_lines(spark, tables_dir), list(columns) if columns else None)
+    wanted = {"row_id", "order_date", "year", "month", "quarter", *columns} if columns else set(CLEAN_LINE_COLUMNS)
+    return table.select(*[c for c in CLEAN_LINE_COLUMNS if c in wanted])
 
 
 # ---------------------------------------------------------------------------
@@ -225,10 +231,10 @@ def subcategory_growth_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonality_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month-by-year totals.  The year list is a bounded distinct query."""
-    lines = clean_lines(spark, tables_dir, "sales")
-    years = sorted(r[0] for r in lines.select("year").distinct().collect())
-    return agg.seasonality_pivot(lines, "month", "year", "sales", years)
+    """Month-by-year totals.  The lines are read once; the years come from the kept totals."""
+    totals = clean_lines(spark, tables_dir, "sales").groupBy("month", "year").agg(F.sum(money("sales")).alias("sales")).persist()
+    years = sorted(r[0] for r in totals.select("year").distinct().collect())
+    return agg.seasonality_pivot(totals, "month", "year", "sales", years)
 
 
 def demand_feature_table(lines: DataFrame, key: str) -> DataFrame:
@@ -337,7 +343,7 @@ def dimension_members(lines: DataFrame, dimensions: Sequence[str], include_all:
     """Each line once per series it belongs to: ('all', 'all') and (dimension, member).
 
     The explode is narrow and runs before the partial aggregate, so all the
-    series come out of a single scan and a single shuffle.
+    series come out of a single scan.
     """
     tags = [F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("member"))] if include_all else []
     tags += [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("member")) for d in dimensions]
@@ -347,8 +353,13 @@ def dimension_members(lines: DataFrame, dimensions: Sequence[str], include_all:
 def monthly_series(
     lines: DataFrame, dimensions: Sequence[str] = ("category", "region"), include_all: bool = True, label: str = "end"
 ) -> DataFrame:
-    """Dense monthly totals per (dimension, member) series."""
-    tagged = dimension_members(lines.select("order_date", "sales", *dimensions), dimensions, include_all)
+    """Dense monthly totals per (dimension, member) series.
+
+    Lines are summed by month and all dimensions first, so only totals are copied
+    once per dimension.
+    """
+    totals = lines.groupBy(month_start("order_date").alias("order_date"), *dimensions).agg(F.sum(money("sales")).alias("sales"))
+    tagged = dimension_members(totals, dimensions, include_all)
     return series.resample_monthly(tagged, "order_date", "sales", ["dimension", "member"], label=label)
 
 
