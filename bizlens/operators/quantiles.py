@@ -52,7 +52,8 @@ def exact_quantiles(
         # the target table is bounded by groups x ranks, so it is broadcast
         inside = data.join(F.broadcast(tdf), keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
         share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
-        b = F.least(F.floor(share * bins).cast("int"), F.lit(bins - 1))
+        # Both ends have bins of their own, so infinite ones leave the finite values between them.
+        b = F.when(F.col("_v") == F.col("_lo"), -1).when(F.col("_v") == F.col("_hi"), bins).otherwise(F.floor(share * bins).cast("int"))
         hist = inside.groupBy("_t", b.alias("_b")).agg(
             F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")
         ).collect()

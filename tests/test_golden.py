@@ -160,6 +160,7 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark):
     rng = np.random.default_rng(4)
     vals = np.concatenate([rng.lognormal(3, 2, 3000), np.zeros(500), [1e7]])
     rows = [("a", float(v)) for v in vals] + [("b", 5.0)] * 3 + [("c", 1.0), ("c", 2.0)]
+    rows += [("d", v) for v in (-math.inf, 1.0, 2.0, 3.0, math.inf)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.25, 0.5, 0.75, 0.9]
     # a tiny histogram forces many narrowing passes
@@ -167,6 +168,8 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark):
     for q in qs:
         assert math.isclose(res[("a",)][q], float(np.quantile(vals, q)), rel_tol=1e-12)
         assert res[("b",)][q] == 5.0
+    assert [res[("d",)][q] for q in (0.25, 0.5, 0.75)] == [1.0, 2.0, 3.0]
+    for q in qs:
         assert math.isclose(res[("c",)][q], 1.0 + q, rel_tol=1e-12)
 
 
