@@ -3,15 +3,15 @@
 Karmarkar-Karp differencing: every group starts as a partial partition with one
 filled shard.  The two partial partitions of the largest spread are combined over
 and over, the fullest shard of one with the emptiest of the other, until one is
-left.  Tasks do this for their share of the groups; their partial partitions, one
-for each task, are then combined in the same way.
+left.  Large groups take part one by one; the many small ones are first tied into
+small bundles, so a bounded number of pieces levels the shards however large a
+single group is.
 """
 
 from __future__ import annotations
 
 import heapq
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,13 +62,14 @@ def difference_partition(sizes: list[list[int]]) -> list[list[int]]:
     return placed
 
 
-def balanced_shards(documents: DataFrame, shards: int = 8, groups_per_task: int = 50_000) -> DataFrame:
+def balanced_shards(documents: DataFrame, shards: int = 8, bundles: int = 20_000) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): size, text_crc32, shard and slot.
 
     The size is the text's UTF-8 bytes plus 1.  Rows of equal text are one group
     and share a shard (null and empty texts are equal); the shards' total sizes are
-    nearly equal.  Slots number a shard's rows from 0 without gaps.  A task combines
-    about ``groups_per_task`` groups.
+    nearly equal, unless one group alone exceeds a shard's share.  Slots number a
+    shard's rows from 0 without gaps.  Groups smaller than a ``bundles``-th of all
+    bytes are dealt in that many bundles.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -81,36 +82,26 @@ def balanced_shards(documents: DataFrame, shards: int = 8, groups_per_task: int
             F.monotonically_increasing_id().alias("row"),
         ),
         "shard-rows",
+    ).withColumn("bundle", F.pmod(F.xxhash64("group"), F.lit(bundles)).cast("int"))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    large = F.col("size") * bundles >= total
+    # At most ``bundles`` large groups and as many bundles reach the driver.
+    pieces = (
+        rows.groupBy("group", "bundle")
+        .agg(F.sum("size").alias("size"))
+        .groupBy(F.when(large, F.col("group")).alias("group"), F.when(~large, F.col("bundle")).alias("bundle"))
+        .agg(F.sum("size").alias("size"))
+        .collect()
     )
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"))
-    # One partial partition for each part, of which the driver sees a few numbers.
-    parts = -(-groups.count() // groups_per_task) or 1
-
-    def deal(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "group"], ascending=False)
-        loads = [[size] + [0] * (shards - 1) for size in rows["size"].tolist()]
-        return pd.DataFrame(
-            {"part": part[0], "group": rows["group"], "size": rows["size"], "lane": [p[0] for p in difference_partition(loads)]}
-        )
-
-    dealt = stored(
-        groups.withColumn("part", F.pmod(F.xxhash64("group"), F.lit(parts)).cast("int"))
-        .groupBy("part")
-        .applyInPandas(deal, "part int, group string, size long, lane int"),
-        "shard-groups",
+    pieces.sort(key=lambda p: (-p["size"], p.group or "", p.bundle or 0))
+    final = [lanes[0] for lanes in difference_partition([[p["size"]] + [0] * (shards - 1) for p in pieces])]
+    of_group = [(p.group, shard) for p, shard in zip(pieces, final, strict=True) if p.group is not None]
+    of_bundle = [(p.bundle, shard) for p, shard in zip(pieces, final, strict=True) if p.group is None]
+    placed = rows.join(F.broadcast(spark.createDataFrame(of_group, "group string, group_shard int")), "group", "left").join(
+        F.broadcast(spark.createDataFrame(of_bundle, "bundle int, bundle_shard int")), "bundle", "left"
     )
-    loads: dict[int, list[int]] = {}
-    for r in dealt.groupBy("part", "lane").agg(F.sum("size").alias("size")).orderBy("part", "lane").collect():
-        loads.setdefault(r.part, [0] * shards)[r.lane] = r["size"]
-    lanes = [
-        (part, lane, shard)
-        for part, final in zip(loads, difference_partition(list(loads.values())), strict=True)
-        for lane, shard in enumerate(final)
-    ]
-    # One row for each part and shard.
-    lanes = F.broadcast(spark.createDataFrame(lanes, "part int, lane int, shard int"))
-    placed = rows.join(dealt.select("group", "part", "lane"), "group").join(lanes, ["part", "lane"])
-    return _numbered(placed.select("doc_id", "size", "text_crc32", "shard", "row"))
+    shard = F.coalesce("group_shard", "bundle_shard").alias("shard")
+    return _numbered(placed.select("doc_id", "size", "text_crc32", shard, "row"))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

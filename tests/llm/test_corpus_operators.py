@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bizlens.llm import balance, contamination, language, line_runs, neighbours, order_minhash, packing, quality
@@ -271,6 +272,15 @@ def test_shards_are_balanced_and_keep_equal_texts_together(documents, nothing):
     assert balance.balanced_shards(nothing).count() == 0
 
 
+def test_shards_are_level_beside_a_large_group_of_copies(spark):
+    texts = spark.range(60_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    for copies, most in ((7_500, 0.126), (30_000, 0.334)):
+        same = spark.range(copies).select(F.col("id").alias("doc_id"), F.lit("c" * 64).alias("text"))
+        loads = balance.balanced_shards(texts.union(same)).groupBy("shard").agg(F.sum("size").alias("size")).toPandas()["size"]
+        assert len(loads) == 8 and loads.max() <= most * loads.sum()
+        assert sorted(loads)[-2] - loads.min() <= 0.001 * loads.sum()
+
+
 def test_quality_on_held_out_documents(spark, sf_dir, documents, nothing):
     scores = queries.quality_scores(spark, sf_dir).toPandas().set_index("doc_id")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").toPandas().set_index("doc_id").quality
