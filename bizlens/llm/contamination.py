@@ -163,8 +163,9 @@ def _search(text: str, index: ItemIndex, least_score: float) -> list[dict]:
     for number, begins in starts.items():
         item_id, item = index.items[number]
         size, best = len(item), (0, 0, 0)
-        # Seeds that put the item at nearly the same place share one alignment.
-        reach = -1
+        # Seeds that put the item at nearly the same place share one alignment.  An item
+        # whose first words are missing may begin before the text does.
+        reach = -size
         for begin in sorted(begins):
             if begin <= reach:
                 continue

@@ -228,6 +228,16 @@ def test_edited_benchmark_passages_are_found(spark, documents, nothing):
     assert not any(r.passages for r in contamination.find_passages(planted, benchmark.limit(0)).collect())
 
 
+def test_benchmark_item_cut_off_at_either_end_of_a_text_is_found(spark):
+    rng = random.Random(12)
+    item = sentence(rng, 30).split()
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(item[3:]) + " " + sentence(rng, 60), sentence(rng, 60) + " " + " ".join(item[:-3])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [tuple(p) for p in r.passages] for r in contamination.find_passages(frame, benchmark).collect()}
+    assert found == {0: [(5, 0.9, 0, 26)], 1: [(5, 0.9, 60, 86)]}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_permutation_and_its_inverse(size):
     slots = token_shards.permuted(np.arange(size), size, 4)
