@@ -1,17 +1,16 @@
 """Finding benchmark passages in training text, edited copies included.
 
-Word triples of the test items are counted in the corpus; those that are common
-phrases, far more frequent than the item's others, are left out, and the rare rest
-are the item's seeds.  Where a text holds a seed, Smith-Waterman
-alignment compares the item with the words around it, so changed, missing or
-added words lower the score instead of hiding the copy.
+Where a text holds any three words in a row of a test item, Smith-Waterman
+alignment compares the item with the words around them, so changed, missing or
+added words lower the score instead of hiding the copy.  Common phrases lead to
+many places without a copy; there the item's words that occur at all already bound
+the score, and only places that can reach the least score are aligned.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import repeat
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
-#: A triple is common if it is in this many times as many documents as the item's median triple.
-COMMON = 10
 MATCHES = "array<struct<item_id: long, score: double, first_word: int, last_word: int>>"
 
 
@@ -82,8 +79,7 @@ def find_passages(
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
-        index = _index(part, least_words)
-        found.append(_passages("text", _with_rare_seeds(index, _frequencies(documents, index)), least_score))
+        found.append(_passages("text", _index(part, least_words), least_score))
     nothing = F.array().cast(MATCHES)
     return documents.withColumn("passages", reduce(lambda a, b: F.concat(a, b), found, nothing) if found else nothing)
 
@@ -105,55 +101,17 @@ def _index(items: pd.DataFrame, least_words: int) -> ItemIndex:
     return index
 
 
-def _frequencies(documents: DataFrame, index: ItemIndex) -> np.ndarray:
-    """For each triple of the index, how many documents hold it."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(index.triples), np.int64)
-        for batch in batches:
-            for text in batch.text.dropna():
-                total[np.unique(index.hits(index.words(text))[1])] += 1
-        held = np.flatnonzero(total)
-        yield pd.DataFrame({"triple": held, "documents": total[held]})
-
-    counts = (
-        documents.select("text").mapInPandas(count, "triple long, documents long").groupBy("triple").agg(F.sum("documents").alias("n"))
-    )
-    frequencies = np.zeros(len(index.triples), np.int64)
-    rows = counts.toPandas()
-    frequencies[rows.triple.to_numpy(int)] = rows.n.to_numpy(int)
-    return frequencies
-
-
-def _with_rare_seeds(index: ItemIndex, frequencies: np.ndarray) -> ItemIndex:
-    """The index without common triples and without those that no document holds.
-
-    The bound is the item's own median, so an item copied into many documents keeps
-    its seeds.
-    """
-    by_item = defaultdict(list)
-    for triple in np.flatnonzero(frequencies).tolist():
-        for number, at in index.places[triple]:
-            by_item[number].append((int(frequencies[triple]), at, triple))
-    places = defaultdict(list)
-    for number, triples in by_item.items():
-        bound = COMMON * np.median([n for n, _, _ in triples])
-        for n, at, triple in triples:
-            if n <= bound:
-                places[triple].append((number, at))
-    kept = sorted(places)
-    return ItemIndex(index.vocabulary, index.items, index.triples[kept], [places[t] for t in kept])
-
-
 def _passages(text: str, index: ItemIndex, least_score: float) -> Column:
     @F.pandas_udf(MATCHES)
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([_search(t, index, least_score) if t else [] for t in texts], dtype=object)
+        present = np.zeros(len(index.vocabulary) + 1, bool)
+        return pd.Series([_search(t, index, least_score, present) if t else [] for t in texts], dtype=object)
 
     return search(F.col(text))
 
 
-def _search(text: str, index: ItemIndex, least_score: float) -> list[dict]:
+def _search(text: str, index: ItemIndex, least_score: float, present: np.ndarray) -> list[dict]:
+    """The items in one text; ``present`` has a false entry for each word number and is left so."""
     words = index.words(text)
     starts = defaultdict(set)
     for at, triple in zip(*index.hits(words), strict=True):
@@ -171,13 +129,26 @@ def _search(text: str, index: ItemIndex, least_score: float) -> list[dict]:
                 continue
             reach = begin + size // 4
             low = max(begin - size // 2, 0)
-            score, first, last = align(item, words[low : reach + size + size // 2])
+            around = words[low : reach + size + size // 2]
+            present[around] = True
+            most = highest_score(present[item])
+            present[around] = False
+            if most < least_score * size:
+                continue
+            score, first, last = align(item, around)
             best = max(best, (score, low + first, low + last))
         if best[0] >= least_score * size:
             found.append({"item_id": item_id, "score": best[0] / size, "first_word": best[1], "last_word": best[2]})
     return found
 
 
+def highest_score(present: np.ndarray) -> int:
+    """No alignment scores more: the best stretch of an item's words, 1 for each that is present and -1 for others."""
+    total = np.zeros(len(present) + 1, int)
+    np.cumsum(np.where(present, 1, -1), out=total[1:])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """Best local alignment of ``item`` in ``words``: score, first and last aligned position."""
     steps = np.arange(len(words) + 1)

@@ -238,6 +238,23 @@ def test_benchmark_item_cut_off_at_either_end_of_a_text_is_found(spark):
     assert found == {0: [(5, 0.9, 0, 26)], 1: [(5, 0.9, 60, 86)]}
 
 
+def test_many_edited_copies_of_a_benchmark_item_are_found(spark):
+    rng = random.Random(13)
+    item = [f"{word}{n}" for n, word in enumerate(sentence(rng, 30).split())]
+    edited = ["other" if n % 6 == 3 else word for n, word in enumerate(item)]
+    copies = [" ".join([sentence(rng, 40), *edited, sentence(rng, 40)]) for _ in range(12)] + [" ".join(item)]
+    frame = spark.createDataFrame(list(enumerate(copies)), "doc_id int, text string")
+    found = contamination.find_passages(frame, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert len(found) == 13 and all([p.item_id for p in r.passages] == [5] for r in found)
+
+
+def test_score_bound_holds_for_every_alignment():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        item, words = rng.integers(1, 12, rng.integers(8, 30)), rng.integers(0, 12, rng.integers(1, 60))
+        assert contamination.align(item, words)[0] <= contamination.highest_score(np.isin(item, words))
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_permutation_and_its_inverse(size):
     slots = token_shards.permuted(np.arange(size), size, 4)
