@@ -48,6 +48,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def _kept_path(spark: SparkSession, name: str, fingerprint: str) -> str:
     return os.path.join(shared_root(spark), "bizlens", "models", name, fingerprint)
 

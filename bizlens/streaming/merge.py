@@ -1,11 +1,12 @@
 """Incremental upsert of line batches into a cleaned table keyed by ``row_id``.
 
-Each batch is cleaned and written as its own ``batch_date`` partition with
-dynamic partition overwrite, so applying a batch again replaces exactly that
-partition and changes nothing.  Reads resolve every ``row_id`` to its row
-from the newest batch (merge on read); :func:`compact` folds the batches into
-a single base table when the partition count grows.  No step rewrites data
-that a batch did not touch.
+Each delivery of a batch is cleaned and written as its own partition of
+``batch_date`` and ``delivery`` with dynamic partition overwrite.  A delivery is
+known by its lines: applying it again replaces exactly its partition and changes
+nothing, while further lines for the same batch, however late, are added beside it.
+Reads resolve every ``row_id`` to its row from the newest batch (merge on read);
+:func:`compact` folds the batches into a single base table when the partition
+count grows.  No step rewrites data that a batch did not touch.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators.cleaning import CLEAN_LINE_COLUMNS, clean_order_lines
+from bizlens.plans.registry import folder_names
 from bizlens.plans.workspace import new_run_dir
 from bizlens.sources.tables import read_table
 
 BATCH_COLUMN = "batch_date"
+DELIVERY_COLUMN = "delivery"
 
 
 def batch_key(lines: DataFrame, hours: int = 24) -> DataFrame:
@@ -26,39 +29,67 @@ def batch_key(lines: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def upsert_batches(target_dir: str, batches: DataFrame) -> None:
-    """Merge one or more tagged batches into the target table.
+    """Merge one or more tagged batches, whole or in part, into the target table.
 
     Lines are cleaned per batch (exact repeats once, unparseable order dates
-    left out); every batch present in ``batches`` replaces its own partition, so
-    a batch comes whole.  Where a day arrives in parts, tag each part on its own.
+    left out).  What ``batches`` holds of a batch is one delivery.
     """
-    cleaned = clean_order_lines(batches, keys=[BATCH_COLUMN])
+    deliveries = _deliveries(target_dir, batches)
+    if not deliveries:
+        return
+    names = batches.sparkSession.createDataFrame(deliveries, f"{BATCH_COLUMN} string, {DELIVERY_COLUMN} string")
+    cleaned = clean_order_lines(batches.join(F.broadcast(names), BATCH_COLUMN), keys=[BATCH_COLUMN, DELIVERY_COLUMN])
     (
         cleaned.repartitionByRange(BATCH_COLUMN, "row_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, DELIVERY_COLUMN)
         .parquet(target_dir)
     )
 
 
+def _deliveries(target_dir: str, batches: DataFrame) -> list[tuple[str, str]]:
+    """Each batch with its delivery's name: a number in order of arrival and a hash of the lines.
+
+    A delivery that the target holds already keeps its name.
+    """
+    spark = batches.sparkSession
+    lines = F.sum(F.xxhash64(*batches.columns).cast("decimal(20,0)"))
+    hashes = batches.groupBy(BATCH_COLUMN).agg(F.md5(F.concat_ws(" ", F.count("*"), lines)).alias("hash")).collect()
+    folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    named = []
+    for batch, content in hashes:
+        present = [n.split("=")[1] for n in folder_names(spark, f"{target_dir}/{folder(BATCH_COLUMN, batch)}") if "=" in n]
+        number = 1 + max((int(n.split("-")[0]) for n in present), default=0)
+        named.append((batch, next((n for n in present if n.endswith(content)), f"{number:06d}-{content}")))
+    return named
+
+
 def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
-    """One row per ``row_id``: the version from the newest batch (then newest ingestion)."""
+    """One row per ``row_id``: the version from the newest batch (then newest ingestion, then latest delivery)."""
     return _newest(spark.read.parquet(target_dir)).select(*CLEAN_LINE_COLUMNS)
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    newest = Window.partitionBy("row_id").orderBy(F.col(BATCH_COLUMN).desc(), F.col("ingested_at").desc())
+    newest = Window.partitionBy("row_id").orderBy(*[F.col(c).desc() for c in (BATCH_COLUMN, "ingested_at", DELIVERY_COLUMN)])
     return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def compact(spark: SparkSession, target_dir: str, out_dir: str) -> None:
     """Write the merged view as a fresh base table (one version per ``row_id``)."""
-    _newest(spark.read.parquet(target_dir)).write.partitionBy(BATCH_COLUMN).parquet(out_dir)
+    _newest(spark.read.parquet(target_dir)).write.partitionBy(BATCH_COLUMN, DELIVERY_COLUMN).parquet(out_dir)
 
 
 def sales_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the feed's daily batches to an empty target and return the merged table."""
-    target = new_run_dir(spark, "sales_incremental_merge")
-    upsert_batches(target, batch_key(read_table(spark, tables_dir, "order_lines")))
+    """Apply the feed's daily batches, oldest first, to an empty target and return the merged table.
+
+    The days of one year share a write; each is still a batch of its own.
+    """
+    feed, target = new_run_dir(spark, "sales_incremental_merge-feed"), new_run_dir(spark, "sales_incremental_merge")
+    lines = batch_key(read_table(spark, tables_dir, "order_lines"))
+    lines = lines.withColumn("ingested_year", F.substring(BATCH_COLUMN, 1, 4))
+    lines.repartitionByRange("ingested_at").write.partitionBy("ingested_year").parquet(feed)
+    lines = spark.read.schema(lines.schema).parquet(feed)
+    for year in sorted(name.split("=")[1] for name in folder_names(spark, feed) if "=" in name):
+        upsert_batches(target, lines.filter(F.col("ingested_year") == F.lit(year)).drop("ingested_year"))
     return read_merged(spark, target)

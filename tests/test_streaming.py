@@ -103,6 +103,25 @@ def test_merge_equals_clean_for_any_batching_and_replay(spark, data_root):
     frames_match(spark_rows(merge.read_merged(spark, f"{parts}-compact")), want, ["row_id"])
 
 
+def test_merge_keeps_every_delivery_of_a_day(spark, data_root):
+    """A day arrives in two parts, the later hours first; a replay and a correction follow."""
+    tables = os.path.join(data_root, "odd")
+    early = F.col("ingested_at") < F.lit("2015-03-01")
+    raw = merge.batch_key(read_table(spark, tables, "order_lines").filter(early))
+    afternoon = F.hour("ingested_at") >= 12
+    target = tempfile.mkdtemp(prefix="merge-parts-")
+    for part in (raw.filter(afternoon), raw.filter(~afternoon), raw.filter(afternoon)):
+        merge.upsert_batches(target, part)
+    want = spark_rows(sales.clean_lines(spark, tables).filter(early))
+    frames_match(spark_rows(merge.read_merged(spark, target)), want, ["row_id"])
+    one = int(want.row_id.min())
+    merge.upsert_batches(target, raw.filter(F.col("row_id") == one).withColumn("sales", F.lit(1.2345)))
+    merge.upsert_batches(target, raw.filter(afternoon))
+    merge.upsert_batches(target, raw.filter(~afternoon))
+    merged = merge.read_merged(spark, target)
+    assert merged.filter(F.col("row_id") == one).first()["sales"] == 1.2345 and merged.count() == len(want)
+
+
 def test_merge_replaces_a_present_row(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     raw = merge.batch_key(read_table(spark, tables, "order_lines"))
