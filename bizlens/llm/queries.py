@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.llm import balance, contamination, language, line_runs, neighbours, order_minhash, packing, quality, simhash
-from bizlens.llm import token_shards, tokens, url_rules
+from bizlens.llm import balance, contamination, language, lexical_search, line_runs, minhash_join, neighbours, order_minhash
+from bizlens.llm import packing, quality, simhash, token_shards, tokens, url_rules
 from bizlens.llm.common import key_remainder, read_table
 
 #: From this probability of good text on, a document counts as good.
@@ -117,3 +117,13 @@ def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balance.balanced_shards(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's set of four-word shingles, its near-duplicate component, and whether it is kept."""
+    return minhash_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
