@@ -26,6 +26,11 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """``frame`` dealt by ``keys`` over all shuffle partitions, for steps that take long on few bytes."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def key_remainder(key: str, modulus: int) -> Column:
     """``crc32`` of the key's text, modulo ``modulus``: a split that never moves a row."""
     return F.crc32(F.col(key).cast("string")) % modulus

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import stored
+from bizlens.llm.common import spread, stored
 from bizlens.llm.components import connected_components
 
 #: Finds links (a, b) within each tile of rows (tile, item, body) sorted by tile.
@@ -94,9 +94,5 @@ def _compare(rows: DataFrame, find_links: TileLinks) -> DataFrame:
         if kept:
             yield find_links(pd.concat(kept, ignore_index=True))
 
-    return (
-        rows.select(F.explode("tiles").alias("tile"), "item", "body")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInPandas(link, "a long, b long")
-    )
+    tiles = spread(rows.select(F.explode("tiles").alias("tile"), "item", "body"), "tile")
+    return tiles.sortWithinPartitions("tile").mapInPandas(link, "a long, b long")

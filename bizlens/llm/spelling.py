@@ -18,12 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import stored
+from bizlens.llm.common import spread, stored
 
-#: Letters that are about equally frequent in sum; all other letters are a fifth class.
-LETTER_CLASSES = ("ehu", "tlsx", "aord", "onc")
+#: Letters that are about equally frequent in sum, each in one class only; all other letters are a sixth class.
+LETTER_CLASSES = ("ecg", "to", "anb", "isu", "hrd")
 #: A block's key is a number with this base: its length, then its letters of each class.
-KEY_BASE = 2**12
+KEY_BASE = 2**10
 BLOCK_WORDS = 2048
 
 
@@ -79,19 +79,21 @@ def near_words(words: DataFrame) -> DataFrame:
     key = F.length("word").cast("long")
     for letters in LETTER_CLASSES:
         key = key * KEY_BASE + F.length("word") - F.length(F.translate("word", letters, ""))
-    keyed = words.select("word", key.alias("key"))
+    # Very long words may share a key with words of another length.
+    keyed = words.select("word", key.alias("key"), F.length("word").alias("length"))
     sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("pieces"))
     piece = F.pmod(F.xxhash64("word"), F.col("pieces"))
-    blocks = keyed.join(sizes, "key").groupBy("key", piece.alias("piece")).agg(F.collect_list("word").alias("words"))
+    blocks = keyed.join(sizes, "key").groupBy("key", "length", piece.alias("piece")).agg(F.collect_list("word").alias("words"))
     blocks = stored(blocks, "word-blocks")
-    one = F.explode(F.array(*[F.lit(step) for step in _steps()])).alias("step")
-    ones = blocks.select("key", "piece", F.col("words").alias("one"), one).withColumn("other_key", F.col("key") + F.col("step"))
-    others = blocks.select(F.col("key").alias("other_key"), F.col("piece").alias("other_piece"), F.col("words").alias("other"))
-    pairs = ones.join(others, "other_key").where("step <> 0 OR piece <= other_piece")
+    one = ["key", "length", "piece"]
+    step = F.explode(F.array(*[F.lit(step) for step in _steps()]))
+    ones = blocks.select(*one, F.col("words").alias("one"), step.alias("step")).withColumn("other_key", F.col("key") + F.col("step"))
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in one], F.col("words").alias("other"))
+    same = (F.col("step") == 0) & (F.col("length") == F.col("other_length")) & (F.col("piece") == F.col("other_piece"))
+    once = (F.col("step") != 0) | (F.struct("length", "piece") <= F.struct("other_length", "other_piece"))
     # Blocks of a frequent key meet in one task, but are multiplied in many.
-    pairs = pairs.repartition("key", "piece", "step", "other_piece")
-    same = (F.col("step") == 0) & (F.col("piece") == F.col("other_piece"))
-    return pairs.select("one", "other", same.alias("same")).mapInPandas(_near_in_blocks, "word string, near string")
+    pairs = spread(ones.join(others, "other_key").where(once), *one, "other_piece").sortWithinPartitions(*one)
+    return pairs.select(*one, "one", "other", same.alias("same")).mapInPandas(_near_in_blocks, "word string, near string")
 
 
 def _steps() -> list[int]:
@@ -103,32 +105,61 @@ def _steps() -> list[int]:
 
 def _near_in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for one, other, same in zip(batch.one, batch.other, batch.same, strict=True):
-            a, b = near_pairs(np.asarray(one, str), np.asarray(other, str), same)
-            if len(a):
-                yield pd.DataFrame({"word": one[a], "near": other[b]})
-
-
-def near_pairs(one: np.ndarray, other: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words in ``one`` and ``other`` that are one edit apart; ``same`` pairs once."""
-    width = max(one.dtype.itemsize, other.dtype.itemsize) // 4
-    letters = [words.astype(f"U{width}").view(np.uint32).reshape(len(words), width) for words in (one, other)]
-    known = np.unique(np.concatenate([np.unique(x) for x in letters]))
-    known = known[known > 0]
-    counts = [_letter_counts(x, known) for x in letters]
-    norms = [(c * c).sum(axis=1) for c in counts]
-    distance = norms[0][:, None] + norms[1] - 2 * (counts[0] @ counts[1].T)
-    a, b = np.nonzero((distance > 0) & (distance <= 2))
-    if same:
-        a, b = a[a < b], b[a < b]
-    edited = one_edit_apart(letters[0][a], letters[1][b])
-    return a[edited], b[edited]
+        found, others, words = [], [], 0
+        keys = list(zip(batch.key, batch.length, batch.piece, strict=True))
+        for i, (other, same) in enumerate(zip(batch.other, batch.same, strict=True)):
+            others.append((np.asarray(other, str), same))
+            words += len(other)
+            # Blocks compared with the same one are compared together, up to a bound.
+            if words >= BLOCK_WORDS or i + 1 == len(keys) or keys[i + 1] != keys[i]:
+                found.append(near_pairs(np.asarray(batch.one.iloc[i], str), others))
+                others, words = [], 0
+        if found:
+            word, near = map(np.concatenate, zip(*found, strict=True))
+            yield pd.DataFrame({"word": word, "near": near})
+
+
+def near_pairs(one: np.ndarray, others: list[tuple[np.ndarray, bool]]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (word, near) of a word in ``one`` and a word in ``others`` that are one edit apart.
+
+    All words of a block have one length.  A block marked true is ``one`` itself; its
+    pairs are returned once.
+    """
+    width = max(words.dtype.itemsize for words in (one, *[o for o, _ in others])) // 4
+    blocks = [words.astype(f"U{width}").view(np.uint32).reshape(len(words), width) for words in (one, *[o for o, _ in others])]
+    first, rest = blocks[0], np.concatenate(blocks[1:])
+    known = np.flatnonzero(np.bincount(np.concatenate([first.ravel(), rest.ravel()]))[1:]) + 1
+    counts = [_letter_counts(letters, known) for letters in (first, rest)]
+    norms = [np.einsum("ij,ij->i", c, c) for c in counts]
+    distance = counts[0] @ (-2 * counts[1].T)
+    distance += norms[0][:, None]
+    distance += norms[1]
+    a, b = np.divmod(np.flatnonzero((distance <= 2) & (distance > 0)), len(rest))
+    # Pairs within one block come once.
+    place = np.concatenate([np.arange(len(o)) if same else np.full(len(o), len(one)) for o, same in others])
+    # One edit leaves the first or the last half of a word as it was.
+    halves = [_halves(letters, first) for letters in blocks]
+    head, tail = (np.concatenate([h[i] for h in halves[1:]]) for i in (0, 1))
+    hopeful = (a < place[b]) & ((halves[0][0][a] == head[b]) | (halves[0][1][a] == tail[b]))
+    a, b = a[hopeful], b[hopeful]
+    edited = one_edit_apart(first[a], rest[b])
+    return one[a[edited]], np.concatenate([o for o, _ in others])[b[edited]]
 
 
 def _letter_counts(letters: np.ndarray, known: np.ndarray) -> np.ndarray:
     """How often each letter of ``known`` occurs in each row, as floats that hold its products exactly."""
     at = np.searchsorted(known, letters) + np.arange(len(letters))[:, None] * len(known)
-    return np.bincount(at[letters > 0], minlength=len(letters) * len(known)).reshape(len(letters), -1).astype(np.float32 if letters.shape[1] < 2048 else np.float64)
+    counts = np.bincount(at[letters > 0], minlength=len(letters) * len(known)).reshape(len(letters), -1)
+    return counts.astype(np.float32 if letters.shape[1] < 2048 else np.float64)
+
+
+def _halves(letters: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first and of the last letters of each row, half as many as a word of ``one`` has."""
+    half = int(np.count_nonzero(one[0])) // 2
+    size = int(np.count_nonzero(letters[0]))
+    factors = np.arange(1, 2 * half, 2, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    wide = letters.astype(np.uint64)
+    return wide[:, :half] @ factors, wide[:, max(size - half, 0) : max(size - half, 0) + half] @ factors
 
 
 def one_edit_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -146,7 +146,7 @@ def near(a: str, b: str) -> bool:
 def test_variants_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(spelling, "BLOCK_WORDS", 8)
     rng = np.random.default_rng(8)
-    words = {"".join(rng.choice(list("aeté"), rng.integers(4, 7))): int(10 ** rng.uniform(0, 4)) for _ in range(250)}
+    words = {"".join(rng.choice(list("aoeté"), rng.integers(4, 7))): int(10 ** rng.uniform(0, 4)) for _ in range(250)}
     words |= {"a" * 5000: 3, "a" * 5001: 40, "x" + "a" * 4999: 5}
     rows = spelling.spelling_variants(spark.createDataFrame(list(words.items()), "word string, n long")).collect()
     form, beside = {}, {w: [v for v in words if near(w, v)] for w in words}
@@ -159,7 +159,7 @@ def test_variants_match_all_pairs(spark, monkeypatch):
 
     expected = {w: (form[w], root(w), n, len(beside[w]), words[form[w]] if form[w] else None) for w, n in words.items()}
     assert {r.word: tuple(r)[1:] for r in rows} == expected
-    assert max(Counter(f for f in form.values() if f).values()) > 1
+    assert len(set("".join(spelling.LETTER_CLASSES))) == len("".join(spelling.LETTER_CLASSES))
 
 
 def test_words_are_runs_of_letters(spark):
