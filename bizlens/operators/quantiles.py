@@ -1,87 +1,41 @@
-"""Exact quantiles by distributed selection, without holding a group in one buffer.
+"""Exact quantiles by rank over range-partitioned value counts.
 
-For every target rank the value bracket is narrowed with bounded histograms:
-each pass counts the rows of each open bracket in ``bins`` equal-width bins
-(one small aggregate for all targets), and the smallest and largest value of the
-bin holding the rank become the next bracket, until both are the same value.  Both
-ends of a bracket fall into different bins, so every pass narrows it.  A pass
-returns at most ``targets x bins`` rows, so memory never grows with the data; only
-the number of groups (for example profiled columns) must be modest.
+Equal values are counted first, so the work depends on distinct values.  The counts
+are sorted over all partitions by group and value; a group's rows before a partition
+are known from the partitions' sums, so every partition finds the wanted ranks among
+its own values.  The input is read twice, whatever its distribution: once to choose
+the ranges, once to fill them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranks(n: int, qs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
-    out = {}
-    for q in qs:
-        pos = q * (n - 1)
-        lo = int(math.floor(pos))
-        out[q] = (lo, min(lo + 1, n - 1), pos - lo)
-    return out
-
+def quantile_table(long: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Linear-interpolation quantiles (position q(n - 1)) of ``value`` per key group: ``(keys..., names...)``.
 
-def exact_quantiles(
-    long: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], bins: int = 4096
-) -> dict[tuple, dict[float, float]]:
-    """Linear-interpolation quantiles (position q(n - 1)) of ``value`` per key group."""
+    Null and NaN values and groups of a null key are left out.
+    """
     keys = list(keys)
-    data = long.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    groups = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
-    spark = long.sparkSession
-    # one target per (group, rank): bracket [lo, hi] and rows below the bracket
-    targets: dict[int, dict] = {}
-    wanted: dict[tuple, dict[float, tuple[int, int, float]]] = {}
-    for g in groups:
-        gk = tuple(g[k] for k in keys)
-        wanted[gk] = _ranks(g["n"], qs)
-        for lo_r, hi_r, _ in wanted[gk].values():
-            for r in (lo_r, hi_r):
-                if not any(t["group"] == gk and t["rank"] == r for t in targets.values()):
-                    targets[len(targets)] = {"group": gk, "rank": r, "lo": g["lo"], "hi": g["hi"], "below": 0}
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data.select(*keys).schema.fields)
-    t_schema = ", ".join(filter(None, ["_t int", key_schema, "_lo double", "_hi double"]))
-    while open_t := {i: t for i, t in targets.items() if t["lo"] != t["hi"]}:
-        tdf = spark.createDataFrame([(i, *t["group"], t["lo"], t["hi"]) for i, t in open_t.items()], t_schema)
-        # the target table is bounded by groups x ranks, so it is broadcast
-        inside = data.join(F.broadcast(tdf), keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
-        # Both ends have bins of their own, so infinite ones leave the finite values between them.
-        b = F.when(F.col("_v") == F.col("_lo"), -1).when(F.col("_v") == F.col("_hi"), bins).otherwise(F.floor(share * bins).cast("int"))
-        hist = inside.groupBy("_t", b.alias("_b")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"), F.max("_v").alias("mx")
-        ).collect()
-        per: dict[int, list] = {}
-        for r in hist:
-            per.setdefault(r["_t"], []).append(r)
-        for i, t in open_t.items():
-            need = t["rank"] - t["below"]
-            for r in sorted(per.get(i, []), key=lambda x: x["_b"]):
-                if need < r["c"]:
-                    t["lo"], t["hi"] = r["mn"], r["mx"]
-                    break
-                need -= r["c"]
-                t["below"] += r["c"]
-    by_rank = {(t["group"], t["rank"]): t["lo"] for t in targets.values()}
-    out: dict[tuple, dict[float, float]] = {}
-    for gk, ranks in wanted.items():
-        out[gk] = {}
-        for q, (lo_r, hi_r, frac) in ranks.items():
-            a, b_ = by_rank[(gk, lo_r)], by_rank[(gk, hi_r)]
-            out[gk][q] = a + (b_ - a) * frac if frac else a
-    return out
-
-
-def quantile_table(long: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """:func:`exact_quantiles` as a small DataFrame ``(keys..., names...)``."""
-    res = exact_quantiles(long, keys, value, qs)
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in long.select(*keys).schema.fields)
-    schema = ", ".join(filter(None, [key_schema, *[f"{n} double" for n in names]]))
-    rows = [(*gk, *[float(vals[q]) for q in qs]) for gk, vals in res.items()]
-    return long.sparkSession.createDataFrame(rows, schema)
+    data = long.select(*keys, F.col(value).cast("double").alias("_v")).dropna()
+    counts = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).persist()
+    sums = ranged.groupBy(*keys, "_part").agg(F.sum("_n").alias("_sum"))
+    group = Window.partitionBy(*keys)
+    earlier = F.sum("_sum").over(group.orderBy("_part")) - F.col("_sum")
+    sums = sums.select(*keys, "_part", earlier.alias("_earlier"), F.sum("_sum").over(group).alias("_total"))
+    end = F.col("_earlier") + F.sum("_n").over(Window.partitionBy(*keys, "_part").orderBy("_v"))
+    ranked = ranged.join(sums, [*keys, "_part"]).withColumn("_end", end)
+    ranks = {}
+    for i, q in enumerate(qs):
+        position = F.lit(q) * (F.col("_total") - 1)
+        low = F.floor(position)
+        at = lambda rank: F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_v")))
+        ranks |= {f"_low{i}": at(low), f"_high{i}": at(F.least(low + 1, F.col("_total") - 1)), f"_share{i}": F.max(position - low)}
+    found = ranked.groupBy(*keys).agg(*[column.alias(name) for name, column in ranks.items()])
+    between = lambda i: F.col(f"_low{i}") + F.when(F.col(f"_share{i}") > 0, (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_share{i}")).otherwise(0.0)
+    return found.select(*keys, *[between(i).alias(name) for i, name in enumerate(names)])

@@ -13,7 +13,7 @@ from functools import cache
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators import aggregates as agg
@@ -109,22 +109,38 @@ def attrition_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.crosstab(labelled(spark, tables_dir), "department", "attrition", ["No", "Yes"], ["no_count", "yes_count"])
 
 
+def _by_dimension(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """``rows`` once overall and once under their member of each dimension, nulls left out."""
+    tags = [F.struct(F.lit("overall").alias("dimension"), F.lit("all").alias("member"))]
+    tags += [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("member")) for d in dimensions]
+    return rows.withColumn("_t", F.explode(F.array(*tags))).select("_t.dimension", "_t.member", "*").drop("_t").where("member IS NOT NULL")
+
+
 def attrition_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attrition rate overall and per department, job role and work-life rating, in one pass."""
-    rows = labelled(spark, tables_dir)
-    tags = F.array(
-        F.struct(F.lit("overall").alias("dimension"), F.lit("all").alias("member")),
-        F.struct(F.lit("department").alias("dimension"), F.col("department").alias("member")),
-        F.struct(F.lit("job_role").alias("dimension"), F.col("job_role").alias("member")),
-        F.struct(F.lit("work_life_balance").alias("dimension"), F.col("work_life_balance").cast("string").alias("member")),
-    )
-    tagged = rows.select(F.explode(tags).alias("t"), "attrition").select("t.dimension", "t.member", "attrition")
-    tagged = tagged.filter(F.col("member").isNotNull())
+    tagged = _by_dimension(labelled(spark, tables_dir).select("department", "job_role", "work_life_balance", "attrition"), "department", "job_role", "work_life_balance")
     return tagged.groupBy("dimension", "member").agg(
         F.count(F.lit(1)).alias("employees"), F.count_if(F.col("attrition") == "Yes").alias("leavers")
     ).withColumn("attrition_pct", 100.0 * F.col("leavers") / F.col("employees"))
 
 
+def tenure_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated share of employees who stay longer than each year, overall and per department and job role.
+
+    Those still employed count as at risk up to their present year and never as
+    leavers (the product-limit estimate).
+    """
+    rows = labelled(spark, tables_dir).select("department", "job_role", "attrition", F.col("years_at_company").alias("year"))
+    # From here on one row for each member and year of service.
+    years = _by_dimension(rows.where("year IS NOT NULL"), "department", "job_role").groupBy("dimension", "member", "year").agg(
+        F.count(F.lit(1)).alias("employees"), F.count_if(F.col("attrition") == "Yes").alias("leavers")
+    )
+    member = Window.partitionBy("dimension", "member")
+    at_risk = F.sum("employees").over(member.orderBy(F.desc("year")))
+    stayed = F.product(1 - F.col("leavers") / F.col("at_risk")).over(member.orderBy("year"))
+    return years.withColumn("at_risk", at_risk).select("dimension", "member", "year", "at_risk", "leavers", stayed.alias("survival"))
+
+
 def income_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.box_stats(labelled(spark, tables_dir), "attrition", "monthly_income")
 
@@ -136,7 +152,7 @@ def income_tenure_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in ["monthly_income", "years_at_company"]]
     )
     long = rows.select("attrition", F.explode(pairs).alias("p")).select("attrition", "p.column_name", "p.value")
-    return profiling.numeric_summary(long.filter(F.col("value").isNotNull()), ["attrition", "column_name"])
+    return profiling.numeric_summary(long, ["attrition", "column_name"])
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

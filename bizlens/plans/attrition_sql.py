@@ -53,7 +53,7 @@ INCOME_TENURE_BY_OUTCOME_SQL = LABELLED_SQL + """
   UNION ALL SELECT attrition, 'years_at_company', CAST(years_at_company AS DOUBLE) FROM labelled)
 SELECT attrition, column_name, COUNT(v) AS count, AVG(v) AS mean, STDDEV_SAMP(v) AS std, MIN(v) AS min,
   quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, MAX(v) AS max
-FROM long WHERE v IS NOT NULL GROUP BY attrition, column_name
+FROM long GROUP BY attrition, column_name
 """
 
 BALANCED_WEIGHTS_SQL = LABELLED_SQL + """
@@ -130,3 +130,16 @@ FROM labelled l CROSS JOIN m
 
 
 ATTRITION_FEATURES_SQL = _attrition_features_sql()
+
+TENURE_SURVIVAL_SQL = LABELLED_SQL + """
+, tagged AS (
+  SELECT 'overall' AS dimension, 'all' AS member, years_at_company AS year, attrition FROM labelled
+  UNION ALL SELECT 'department', department, years_at_company, attrition FROM labelled
+  UNION ALL SELECT 'job_role', job_role, years_at_company, attrition FROM labelled),
+years AS (SELECT DISTINCT dimension, member, year FROM tagged WHERE member IS NOT NULL),
+counted AS (
+  SELECT y.dimension, y.member, y.year, COUNT(*) AS at_risk,
+    COUNT(*) FILTER (WHERE t.year = y.year AND attrition = 'Yes') AS leavers
+  FROM years y JOIN tagged t ON t.dimension = y.dimension AND t.member = y.member AND t.year >= y.year GROUP BY ALL)
+SELECT *, product(1 - leavers / at_risk) OVER (PARTITION BY dimension, member ORDER BY year) AS survival FROM counted
+"""

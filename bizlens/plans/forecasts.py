@@ -199,6 +199,45 @@ def sales_forecast_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return errors.drop(*SERIES_KEYS).join(wide, "model", "left")
 
 
+def rolling_backtest(ts: DataFrame, keys: Sequence[str], least_months: int = 36, horizon: int = 3) -> DataFrame:
+    """Three forecasters' errors at every past month end with ``least_months`` up to it and ``horizon`` after it.
+
+    ``ts`` has the monthly series (keys, month_end, sales).  Each series is fitted once
+    for each cutoff, on the months up to it alone; all fits are spread over the tasks.
+    """
+    calendar = Window.partitionBy(*keys).orderBy("month_end")
+    numbered = ts.withColumn("_n", F.row_number().over(calendar)).withColumn("_months", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    cutoffs = numbered.where((F.col("_n") >= least_months) & (F.col("_n") <= F.col("_months") - horizon)).select(*keys, F.col("month_end").alias("cutoff"))
+    known = ts.join(cutoffs, list(keys)).where("month_end <= cutoff").select(*keys, "cutoff", "month_end", "sales").persist()
+    each = [*keys, "cutoff"]
+    step = F.row_number().over(Window.partitionBy(*each).orderBy("month_end")).alias("step")
+    no_bound = F.lit(None).cast("double")
+    forecasts = [
+        forecasting.sarima_series(known, each, "month_end", "sales", horizon=horizon).where("kind = 'forecast'").select(*each, "month_end", "step", "forecast", "lower", "upper"),
+        forecasting.trend_seasonal_series(known, each, "month_end", "sales", horizon=horizon)
+        .where("kind = 'forecast'")
+        .select(*each, "month_end", step, F.col("yhat").alias("forecast"), F.col("yhat_lower").alias("lower"), F.col("yhat_upper").alias("upper")),
+        forecasting.boosted_series_forecast(known, each, "month_end", "sales", horizon, min_periods=12, **DASHBOARD)
+        .select(*each, "month_end", "step", "forecast", no_bound.alias("lower"), no_bound.alias("upper")),
+    ]
+    named = reduce(DataFrame.unionByName, [f.withColumn("model", F.lit(m)) for m, f in zip(FORECASTERS, forecasts, strict=True)])
+    actual = ts.select(*keys, "month_end", F.col("sales").alias("actual"), F.lag("sales", 12).over(calendar).alias("naive"))
+    return named.join(actual, [*keys, "month_end"])
+
+
+def rolling_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts made at many past month ends, for all sales and every region and sub-category, beside what came."""
+    lines = clean_lines(spark, tables_dir, "region", "sub_category", "sales")
+    ts = monthly_series(lines, dimensions=("region", "sub_category"), include_all=True).persist()
+    first, last = ts.agg(F.min("month_end"), F.max("month_end")).first()
+    # Zero sales in the first and last month stretch every series to the whole calendar.
+    ends = ts.select(*SERIES_KEYS).distinct().select(*SERIES_KEYS, F.explode(F.array(F.lit(first), F.lit(last))).alias("month_end"), F.lit(0.0).alias("sales"))
+    whole = series.resample_monthly(ts.unionByName(ends), "month_end", "sales", SERIES_KEYS).persist()
+    return rolling_backtest(whole, SERIES_KEYS).select(
+        *SERIES_KEYS, "model", "cutoff", "step", F.col("month_end").alias("period"), "actual", "forecast", "naive", "lower", "upper"
+    )
+
+
 def coherent_demand_forecast(spark: SparkSession, tables_dir: str, least_months: int = 36) -> DataFrame:
     """Three months of sales for every region and sub-category, with totals that agree.
 

@@ -152,10 +152,10 @@ def test_histogram_counts_everything(spark, bins):
     assert sum(r["count"] for r in const) == 2 and min(r.lower for r in const) == 2.5
 
 
-def test_exact_quantiles_by_narrowing_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     import numpy as np
 
-    from bizlens.operators.quantiles import exact_quantiles
+    from bizlens.operators.quantiles import quantile_table
 
     rng = np.random.default_rng(4)
     vals = np.concatenate([rng.lognormal(3, 2, 3000), np.zeros(500), [1e7]])
@@ -163,8 +163,13 @@ def test_exact_quantiles_by_narrowing_match_numpy(spark):
     rows += [("d", v) for v in (-math.inf, 1.0, 2.0, 3.0, math.inf)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.25, 0.5, 0.75, 0.9]
-    # a tiny histogram forces many narrowing passes
-    res = exact_quantiles(df, ["g"], "v", qs, bins=4)
+    # Values spread over all magnitudes, and nulls that do not count.
+    spread = [("e", float(2.0**i)) for i in range(-300, 300)]
+    df = df.unionByName(spark.createDataFrame([*spread, ("e", None), ("f", None)], "g string, v double"))
+    table = quantile_table(df, ["g"], "v", qs, [str(q) for q in qs])
+    res = {(r["g"],): {q: r[str(q)] for q in qs} for r in table.collect()}
+    assert ("f",) not in res
+    assert all(math.isclose(res[("e",)][q], float(np.quantile([v for _, v in spread], q)), rel_tol=1e-12) for q in qs)
     for q in qs:
         assert math.isclose(res[("a",)][q], float(np.quantile(vals, q)), rel_tol=1e-12)
         assert res[("b",)][q] == 5.0
