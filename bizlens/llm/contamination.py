@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+#: Characters of scripts without spaces between words: each counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SEED_WORDS = 3
 MATCHES = "array<struct<item_id: long, score: double, first_word: int, last_word: int>>"
 
@@ -30,7 +32,8 @@ class ItemIndex:
     """A bounded block of test items: their words as numbers, and where their triples lie."""
 
     vocabulary: dict[str, int] = field(default_factory=dict)
-    items: dict[int, np.ndarray] = field(default_factory=dict)
+    #: Each item's id, its words, and the score a passage needs.
+    items: dict[int, tuple[int, np.ndarray, float]] = field(default_factory=dict)
     triples: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     places: list[list[tuple[int, int]]] = field(default_factory=list)
 
@@ -67,8 +70,9 @@ def find_passages(
     A passage has the item's id, the alignment score as a share of an exact copy's
     (``least_score`` or more), and the first and last word aligned.  Words are
     compared without case and punctuation; a match counts 1, a changed, missing or
-    added word -1.  Items of fewer than ``least_words`` words, too short to be
-    evidence, and null texts match nothing.  A column named passages is replaced.
+    added word -1.  Items of fewer than ``least_words`` words are found as exact copies
+    only.  Items of one or two words, too short to be evidence, and null texts match
+    nothing.  A column named passages is replaced.
 
     Items travel to the tasks in blocks of about ``block_chars`` characters, and
     each block is held against all documents.
@@ -79,21 +83,21 @@ def find_passages(
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
-        found.append(_passages("text", _index(part, least_words), least_score))
+        found.append(_passages("text", _index(part, least_score, least_words)))
     nothing = F.array().cast(MATCHES)
     return documents.withColumn("passages", reduce(lambda a, b: F.concat(a, b), found, nothing) if found else nothing)
 
 
-def _index(items: pd.DataFrame, least_words: int) -> ItemIndex:
+def _index(items: pd.DataFrame, least_score: float, least_words: int) -> ItemIndex:
     index, texts = ItemIndex(), [(i, WORD.findall(t.lower())) for i, t in zip(items.item_id, items.text, strict=True)]
-    texts = [(i, words) for i, words in texts if len(words) >= max(least_words, SEED_WORDS)]
+    texts = [(i, words) for i, words in texts if len(words) >= SEED_WORDS]
     for _, words in texts:
         for word in words:
             index.vocabulary.setdefault(word, len(index.vocabulary) + 1)
     places = defaultdict(list)
     for number, (item_id, words) in enumerate(texts):
         numbers = np.array([index.vocabulary[w] for w in words], np.int64)
-        index.items[number] = (int(item_id), numbers)
+        index.items[number] = (int(item_id), numbers, len(words) * (least_score if len(words) >= least_words else 1.0))
         for at, code in enumerate(index.codes(numbers).tolist()):
             places[code].append((number, at))
     index.triples = np.array(sorted(places), np.int64)
@@ -101,16 +105,16 @@ def _index(items: pd.DataFrame, least_words: int) -> ItemIndex:
     return index
 
 
-def _passages(text: str, index: ItemIndex, least_score: float) -> Column:
+def _passages(text: str, index: ItemIndex) -> Column:
     @F.pandas_udf(MATCHES)
     def search(texts: pd.Series) -> pd.Series:
         present = np.zeros(len(index.vocabulary) + 1, bool)
-        return pd.Series([_search(t, index, least_score, present) if t else [] for t in texts], dtype=object)
+        return pd.Series([_search(t, index, present) if t else [] for t in texts], dtype=object)
 
     return search(F.col(text))
 
 
-def _search(text: str, index: ItemIndex, least_score: float, present: np.ndarray) -> list[dict]:
+def _search(text: str, index: ItemIndex, present: np.ndarray) -> list[dict]:
     """The items in one text; ``present`` has a false entry for each word number and is left so."""
     words = index.words(text)
     starts = defaultdict(set)
@@ -119,7 +123,7 @@ def _search(text: str, index: ItemIndex, least_score: float, present: np.ndarray
             starts[number].add(int(at) - inside)
     found = []
     for number, begins in starts.items():
-        item_id, item = index.items[number]
+        item_id, item, needed = index.items[number]
         size, best = len(item), (0, 0, 0)
         # Seeds that put the item at nearly the same place share one alignment.  An item
         # whose first words are missing may begin before the text does.
@@ -133,11 +137,11 @@ def _search(text: str, index: ItemIndex, least_score: float, present: np.ndarray
             present[around] = True
             most = highest_score(present[item])
             present[around] = False
-            if most < least_score * size:
+            if most < needed:
                 continue
             score, first, last = align(item, around)
             best = max(best, (score, low + first, low + last))
-        if best[0] >= least_score * size:
+        if best[0] >= needed:
             found.append({"item_id": item_id, "score": best[0] / size, "first_word": best[1], "last_word": best[2]})
     return found
 

@@ -31,7 +31,12 @@ FAMILIES = {
 }
 UNDETERMINED = "und"
 CLASSES = 64
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether ``text`` holds a letter; number signs such as fractions are none."""
+    return any(sign[0].isalpha() for sign in WORD_SIGN.finditer(text or ""))
 
 
 def _byte_classes() -> bytes:
@@ -134,7 +139,7 @@ def predict_language(text: str, model: LanguageModel) -> Column:
 
 
 def _predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    if text is None or not model.families or not LETTER.search(text):
+    if not model.families or not has_letter(text):
         return UNDETERMINED, 0.0
     x = letter_pairs(text)
     family, sure = _vote(x, tuple(model.families), model.between_families)

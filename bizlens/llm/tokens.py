@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +13,10 @@ import tiktoken
 #: How the vocabulary's text is split before merging: contractions, letters, digits, signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space from this length on are merged without the splitting pattern.
+LONG_SPACE = 10_000
+SPACES = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_SPACE},}}")
+
 
 def read_vocabulary(path: str | None = None) -> bytes:
     """A byte-level vocabulary: a tokenizer's JSON file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
@@ -39,7 +44,16 @@ def encoding(vocabulary: bytes) -> tiktoken.Encoding:
 
 def document_ids(text: str | None, encoder: tiktoken.Encoding) -> np.ndarray:
     """The ids of a whole text (null: empty) as unsigned 32-bit numbers, then the end id 0."""
-    return np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), np.uint32(0)).astype("<u4")
+    text, ids, at = text or "", [], 0
+    if len(text) >= LONG_SPACE:
+        # The splitting pattern can't match endless white space, so such runs are merged on their own.
+        for run in SPACES.finditer(text):
+            # The last space belongs to a word after it.
+            alone = run.end() == len(text) or text.startswith(tuple(encoder.special_tokens_set), run.end())
+            end = run.end() if alone else run.end() - 1
+            ids += [encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"), encoder._encode_single_piece(text[run.start() : end])]
+            at = end
+    return np.concatenate([*ids, encoder.encode_to_numpy(text[at:], allowed_special="all"), [0]]).astype("<u4")
 
 
 def _printable_bytes() -> dict[str, int]:
