@@ -15,8 +15,13 @@ from bizlens.llm.common import read_table, stored
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts and texts without a letter."""
+    """Drop documents in no known language: null texts and texts without a letter.
+
+    Where no document has a language label there is no language to know, and all stay.
+    """
     model = language.fit_language_model(docs)
+    if not model.families:
+        return docs
     return docs.where(language.predict_language("text", model)["lang"] != language.UNDETERMINED)
 
 
