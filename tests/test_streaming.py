@@ -99,8 +99,8 @@ def test_merge_equals_clean_for_any_batching_and_replay(spark, data_root):
     for noon in (False, True):
         merge.upsert_batches(parts, halves.filter(F.col(merge.BATCH_COLUMN).endswith("T12") == noon))
     frames_match(spark_rows(merge.read_merged(spark, parts)), want, ["row_id"])
-    merge.compact(spark, parts, f"{parts}-compact")
-    frames_match(spark_rows(merge.read_merged(spark, f"{parts}-compact")), want, ["row_id"])
+    merge.compact(spark, parts)
+    frames_match(spark_rows(merge.read_merged(spark, parts)), want, ["row_id"])
 
 
 def test_merge_keeps_every_delivery_of_a_day(spark, data_root):
@@ -122,6 +122,48 @@ def test_merge_keeps_every_delivery_of_a_day(spark, data_root):
     assert merged.filter(F.col("row_id") == one).first()["sales"] == 1.2345 and merged.count() == len(want)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_deliveries_fold_into_a_bucketed_base(spark, data_root):
+    """Reads after folding shuffle nothing, later ones only the new lines; old batches stay known."""
+    tables = os.path.join(data_root, "odd")
+    early = F.col("ingested_at") < F.lit("2015-04-01")
+    raw = merge.batch_key(read_table(spark, tables, "order_lines").filter(early))
+    months = [raw.filter(F.month("ingested_at") == m) for m in (1, 2, 3)]
+    want = spark_rows(sales.clean_lines(spark, tables).filter(early))
+    target = tempfile.mkdtemp(prefix="merge-fold-")
+    for month in months[:2]:
+        merge.upsert_batches(target, month)
+    merge.compact(spark, target, buckets=4)
+    assert [(p.kind, p.buckets) for p in merge.live_parts(spark, target)] == [("base", 4)]
+    assert "Exchange" not in _plan(merge.read_merged(spark, target))
+    merge.upsert_batches(target, months[0])  # folded already
+    assert len(merge.live_parts(spark, target)) == 1
+    merge.upsert_batches(target, months[2])
+    os.makedirs(os.path.join(target, "delivery-000009-0-lost"))  # a writer that never finished
+    joined = merge.read_merged(spark, target)
+    shuffles = _plan(joined).split("== Physical Plan ==")[1].count("Exchange")
+    assert shuffles == 1 and "Bucketed: true" in joined._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    frames_match(spark_rows(joined), want, ["row_id"])
+    for buckets in (None, 3):
+        merge.compact(spark, target, buckets)
+        frames_match(spark_rows(merge.read_merged(spark, target)), want, ["row_id"])
+    (base,) = merge.live_parts(spark, target)
+    files = [f for f in os.listdir(os.path.join(base.path, "lines")) if f.endswith(".parquet")]
+    assert base.buckets == len(files) == 3
+
+
+def test_merging_an_empty_feed(spark, data_root):
+    tables = tempfile.mkdtemp(prefix="merge-empty-")
+    source = pq.read_table(os.path.join(data_root, "odd", "order_lines.parquet"))
+    pq.write_table(source.slice(0, 0), os.path.join(tables, "order_lines.parquet"))
+    assert merge.sales_incremental_merge(spark, tables).count() == 0
+
+
 def test_merge_replaces_a_present_row(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     raw = merge.batch_key(read_table(spark, tables, "order_lines"))
