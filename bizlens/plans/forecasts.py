@@ -38,46 +38,63 @@ def adf_stationarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Seasonal ARIMA and changepoint-trend models of total monthly sales
+# Seasonal ARIMA and changepoint-trend models of all sales, every region and sub-category
 # ---------------------------------------------------------------------------
 
 
+def demand_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of the whole feed, every region and every sub-category, each over the whole calendar."""
+    lines = clean_lines(spark, tables_dir, "region", "sub_category", "sales")
+    ts = monthly_series(lines, dimensions=("region", "sub_category"), include_all=True).persist()
+    first, last = ts.agg(F.min("month_end"), F.max("month_end")).first()
+    # Zero sales in the first and last month stretch every series to the whole calendar.
+    ends = ts.select(*SERIES_KEYS).distinct().select(*SERIES_KEYS, F.explode(F.array(F.lit(first), F.lit(last))).alias("month_end"), F.lit(0.0).alias("sales"))
+    return series.resample_monthly(ts.unionByName(ends), "month_end", "sales", SERIES_KEYS).persist()
+
+
 def _with_errors(rows: DataFrame, keys, actual="actual", predicted="forecast") -> DataFrame:
     errs = forecasting.error_summary(rows, keys, actual, predicted)
     return rows.join(errs, keys, "left")
 
 
 def sarima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SARIMA (1,0,1)(1,1,1,12) fitted without the last 3 months and scored on them."""
-    out = forecasting.sarima_series(total_monthly(spark, tables_dir), SERIES_KEYS, "month_end", "sales")
-    bt = out.filter(F.col("kind") == "backtest").drop("kind")
-    return _with_errors(bt, SERIES_KEYS).orderBy("step")
+    """SARIMA (1,0,1)(1,1,1,12) of every series, fitted without its last 3 months and scored on them."""
+    out = forecasting.sarima_series(demand_series(spark, tables_dir), SERIES_KEYS, "month_end", "sales")
+    return _with_errors(out.filter(F.col("kind") == "backtest").drop("kind", "lower", "upper"), SERIES_KEYS)
 
 
 def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three months after the last, with 95% intervals, from SARIMA refitted on all months."""
-    out = forecasting.sarima_series(total_monthly(spark, tables_dir), SERIES_KEYS, "month_end", "sales")
-    return out.filter(F.col("kind") == "forecast").select(
-        "step", F.col("month_end").alias("period"), "forecast", "lower", "upper"
-    )
+    """Three months after the last for every series, from SARIMA, with 95% intervals judged by its past forecasts."""
+    ts = demand_series(spark, tables_dir)
+    ahead = next_months(ts, SERIES_KEYS, models=["sarima"])
+    out = forecasting.calibrated_intervals(ahead, rolling_backtest(ts, SERIES_KEYS, models=["sarima"]), SERIES_KEYS, 0.95)
+    return out.select(*SERIES_KEYS, "step", F.col("month_end").alias("period"), "forecast", "lower", "upper")
 
 
 def trend_seasonal_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changepoint trend + yearly seasonality: holdout scores and the next three months."""
-    out = forecasting.trend_seasonal_series(total_monthly(spark, tables_dir), SERIES_KEYS, "month_end", "sales")
-    rows = out.filter(F.col("kind").isin("backtest", "forecast"))
-    errs = forecasting.error_summary(rows.filter(F.col("kind") == "backtest"), SERIES_KEYS, "actual", "yhat")
-    return rows.join(errs, SERIES_KEYS, "left").select(
-        "kind", F.col("month_end").alias("period"), "actual", "yhat", "yhat_lower", "yhat_upper", "mae", "rmse", "mape"
+    """Changepoint trend + yearly seasonality of every series: the last three months, scored, and the next three.
+
+    The 80% intervals are judged by past forecasts; those of the last three months
+    only by what was known before them.
+    """
+    ts = demand_series(spark, tables_dir)
+    past = rolling_backtest(ts, SERIES_KEYS, models=["trend_seasonal"]).persist()
+    latest = past.agg(F.max("cutoff").alias("latest"))
+    dated = past.join(F.broadcast(latest))  # one row
+    scored = dated.where("cutoff = latest").select(*SERIES_KEYS, "step", "month_end", "actual", "forecast")
+    ahead = next_months(ts, SERIES_KEYS, models=["trend_seasonal"]).withColumn("actual", F.lit(None).cast("double"))
+    bounded = lambda rows, known, kind: forecasting.calibrated_intervals(rows, known, SERIES_KEYS, 0.8).select(
+        *SERIES_KEYS, F.lit(kind).alias("kind"), F.col("month_end").alias("period"), "actual",
+        F.col("forecast").alias("yhat"), F.col("lower").alias("yhat_lower"), F.col("upper").alias("yhat_upper"),
     )
+    rows = bounded(scored, dated.where("month_end <= latest"), "backtest").unionByName(bounded(ahead, past, "forecast"))
+    return rows.join(forecasting.error_summary(scored, SERIES_KEYS, "actual", "forecast"), SERIES_KEYS, "left")
 
 
 def forecast_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trend and yearly parts of the changepoint-trend model for every month and the horizon."""
-    out = forecasting.trend_seasonal_series(total_monthly(spark, tables_dir), SERIES_KEYS, "month_end", "sales")
-    return out.filter(F.col("kind").isin("history", "forecast")).select(
-        F.col("month_end").alias("period"), "kind", "actual", "yhat", "trend", "yearly"
-    )
+    """Trend and yearly parts of every series' changepoint-trend model for each month and the horizon."""
+    out = forecasting.trend_seasonal_series(demand_series(spark, tables_dir), SERIES_KEYS, "month_end", "sales", holdout=0)
+    return out.select(*SERIES_KEYS, F.col("month_end").alias("period"), "kind", "actual", "yhat", "trend", "yearly")
 
 
 # ---------------------------------------------------------------------------
@@ -199,8 +216,26 @@ def sales_forecast_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return errors.drop(*SERIES_KEYS).join(wide, "model", "left")
 
 
-def rolling_backtest(ts: DataFrame, keys: Sequence[str], least_months: int = 36, horizon: int = 3) -> DataFrame:
-    """Three forecasters' errors at every past month end with ``least_months`` up to it and ``horizon`` after it.
+def next_months(ts: DataFrame, keys: Sequence[str], horizon: int = 3, models: Sequence[str] = FORECASTERS) -> DataFrame:
+    """The next ``horizon`` months of every series under each model, with the model's own interval if it has one."""
+    step = F.row_number().over(Window.partitionBy(*keys).orderBy("month_end")).alias("step")
+    no_bound = F.lit(None).cast("double")
+    forecasts = {
+        "sarima": lambda: forecasting.sarima_series(ts, keys, "month_end", "sales", holdout=0, horizon=horizon)
+        .select(*keys, "month_end", "step", "forecast", "lower", "upper"),
+        "trend_seasonal": lambda: forecasting.trend_seasonal_series(ts, keys, "month_end", "sales", holdout=0, horizon=horizon)
+        .where("kind = 'forecast'")
+        .select(*keys, "month_end", step, F.col("yhat").alias("forecast"), F.col("yhat_lower").alias("lower"), F.col("yhat_upper").alias("upper")),
+        "boosted_trees": lambda: forecasting.boosted_series_forecast(ts, keys, "month_end", "sales", horizon, min_periods=12, **DASHBOARD)
+        .select(*keys, "month_end", "step", "forecast", no_bound.alias("lower"), no_bound.alias("upper")),
+    }
+    return reduce(DataFrame.unionByName, [forecasts[model]().withColumn("model", F.lit(model)) for model in models])
+
+
+def rolling_backtest(
+    ts: DataFrame, keys: Sequence[str], least_months: int = 36, horizon: int = 3, models: Sequence[str] = FORECASTERS
+) -> DataFrame:
+    """Forecasters' errors at every past month end with ``least_months`` up to it and ``horizon`` after it.
 
     ``ts`` has the monthly series (keys, month_end, sales).  Each series is fitted once
     for each cutoff, on the months up to it alone; all fits are spread over the tasks.
@@ -209,31 +244,13 @@ def rolling_backtest(ts: DataFrame, keys: Sequence[str], least_months: int = 36,
     numbered = ts.withColumn("_n", F.row_number().over(calendar)).withColumn("_months", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     cutoffs = numbered.where((F.col("_n") >= least_months) & (F.col("_n") <= F.col("_months") - horizon)).select(*keys, F.col("month_end").alias("cutoff"))
     known = ts.join(cutoffs, list(keys)).where("month_end <= cutoff").select(*keys, "cutoff", "month_end", "sales").persist()
-    each = [*keys, "cutoff"]
-    step = F.row_number().over(Window.partitionBy(*each).orderBy("month_end")).alias("step")
-    no_bound = F.lit(None).cast("double")
-    forecasts = [
-        forecasting.sarima_series(known, each, "month_end", "sales", horizon=horizon).where("kind = 'forecast'").select(*each, "month_end", "step", "forecast", "lower", "upper"),
-        forecasting.trend_seasonal_series(known, each, "month_end", "sales", horizon=horizon)
-        .where("kind = 'forecast'")
-        .select(*each, "month_end", step, F.col("yhat").alias("forecast"), F.col("yhat_lower").alias("lower"), F.col("yhat_upper").alias("upper")),
-        forecasting.boosted_series_forecast(known, each, "month_end", "sales", horizon, min_periods=12, **DASHBOARD)
-        .select(*each, "month_end", "step", "forecast", no_bound.alias("lower"), no_bound.alias("upper")),
-    ]
-    named = reduce(DataFrame.unionByName, [f.withColumn("model", F.lit(m)) for m, f in zip(FORECASTERS, forecasts, strict=True)])
     actual = ts.select(*keys, "month_end", F.col("sales").alias("actual"), F.lag("sales", 12).over(calendar).alias("naive"))
-    return named.join(actual, [*keys, "month_end"])
+    return next_months(known, [*keys, "cutoff"], horizon, models).join(actual, [*keys, "month_end"])
 
 
 def rolling_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecasts made at many past month ends, for all sales and every region and sub-category, beside what came."""
-    lines = clean_lines(spark, tables_dir, "region", "sub_category", "sales")
-    ts = monthly_series(lines, dimensions=("region", "sub_category"), include_all=True).persist()
-    first, last = ts.agg(F.min("month_end"), F.max("month_end")).first()
-    # Zero sales in the first and last month stretch every series to the whole calendar.
-    ends = ts.select(*SERIES_KEYS).distinct().select(*SERIES_KEYS, F.explode(F.array(F.lit(first), F.lit(last))).alias("month_end"), F.lit(0.0).alias("sales"))
-    whole = series.resample_monthly(ts.unionByName(ends), "month_end", "sales", SERIES_KEYS).persist()
-    return rolling_backtest(whole, SERIES_KEYS).select(
+    return rolling_backtest(demand_series(spark, tables_dir), SERIES_KEYS).select(
         *SERIES_KEYS, "model", "cutoff", "step", F.col("month_end").alias("period"), "actual", "forecast", "naive", "lower", "upper"
     )
 

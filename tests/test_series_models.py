@@ -193,3 +193,33 @@ def test_explorer_validates_parameters_and_labels_months_by_start(spark, data_ro
     assert all(d.day == 1 for d in dated.period)
     for _, g in out[out.status == "ok"].groupby("member"):
         assert (g.kind == "Forecast").sum() == 1 and g.mae.notna().all()
+
+
+def test_calibrated_intervals_hold_what_they_promise(spark):
+    """Simulated trend, season and noise of very different sizes: 240 series, three months ahead."""
+    rng = np.random.default_rng(5)
+    t = np.arange(51)
+    ends = [(pd.Timestamp("2015-01-31") + pd.offsets.MonthEnd(int(i))).date() for i in t]
+    rows = []
+    for key in range(240):
+        season = 200 * np.sin(2 * np.pi * (t + rng.integers(12)) / 12)
+        y = (1000 + rng.normal(0, 8) * t + season + rng.normal(0, 60, len(t))) * 10 ** rng.uniform(0, 3)
+        rows += [(key, end, float(v)) for end, v in zip(ends, y)]
+    every = spark.createDataFrame(rows, "key int, month_end date, sales double").persist()
+    known = every.where(F.col("month_end") <= F.lit(ends[47])).persist()
+    past = forecasts.rolling_backtest(known, ["key"], models=["trend_seasonal"]).persist()
+    ahead = forecasts.next_months(known, ["key"], models=["trend_seasonal"]).persist()
+    for level in (0.8, 0.95):
+        out = forecasting.calibrated_intervals(ahead, past, ["key"], level).join(every, ["key", "month_end"])
+        total, inside = out.agg(F.count("*"), F.count_if(F.expr("sales BETWEEN lower AND upper"))).first()
+        assert total == 720 and abs(inside / total - level) < 0.03
+
+
+def test_intervals_of_series_without_a_past_are_null(spark):
+    ahead = spark.createDataFrame([("new", 1, 5.0), ("old", 1, 5.0)], "key string, step int, forecast double")
+    past = spark.createDataFrame(
+        [("old", 1, 1, 4.0, 5.0), ("old", 2, 1, 7.0, 5.0), ("new", 2, 1, 7.0, 5.0), ("old", 3, 1, None, 5.0)],
+        "key string, month_end int, step int, actual double, forecast double",
+    )
+    rows = {r["key"]: r for r in forecasting.calibrated_intervals(ahead, past, ["key"], 0.8).collect()}
+    assert rows["new"]["lower"] is None and rows["old"]["upper"] == 5.0 + 2.0 * 1.5
