@@ -8,8 +8,10 @@ the number of columns: per-column statistics are packed into a single
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -237,29 +239,45 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pairwise Pearson correlation, one row per ordered pair, null for a constant column.
 
-    All covariances and deviations come from one aggregate pass; the
-    division is guarded because a constant column has zero deviation.
+    A pair counts the rows that have both values (neither null nor NaN).  Every task
+    multiplies its rows as matrices and hands on one row of sums per pair, so
+    hundreds of columns take one scan.
     """
     cols = list(cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.stddev_pop(x[c]).alias(f"_s{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(x[cols[i]], x[cols[j]]).alias(f"_c{i}_{j}"))
-    stats = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            denom = F.col(f"_s{i}") * F.col(f"_s{j}")
-            r = F.when(
-                (F.col(f"_s{i}") > 0) & (F.col(f"_s{j}") > 0),
-                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"_c{lo}_{hi}") / denom)),
-            )
-            if i == j:
-                r = F.when(F.col(f"_s{i}") > 0, F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("correlation")))
-    return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.column_a", "c.column_b", "c.correlation")
+    values = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    # Sums are taken of differences to a value that occurs, or digits would be lost on large values.
+    near = values.limit(1000).agg(*[F.any_value(F.nanvl(c, F.lit(None)), ignoreNulls=True) for c in values.columns]).first()
+    origin = np.array([0.0 if v is None or np.isinf(v) else v for v in near])
+    upper = np.triu_indices(len(cols))
+
+    def pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, x, xx, xy = (np.zeros((len(cols), len(cols))) for _ in range(4))
+        for batch in batches:
+            rows = batch.to_numpy(dtype=float) - origin
+            present = (~np.isnan(rows)).astype(float)
+            rows = np.where(present, rows, 0.0)
+            n += present.T @ present
+            x += rows.T @ present
+            xx += (rows * rows).T @ present
+            xy += rows.T @ rows
+        sums = {"n": n, "x": x, "y": x.T, "xx": xx, "yy": xx.T, "xy": xy}
+        yield pd.DataFrame({"a": upper[0], "b": upper[1], **{name: m[upper] for name, m in sums.items()}})
+
+    totals = ("n", "x", "y", "xx", "yy", "xy")
+    schema = "a int, b int, " + ", ".join(f"{t} double" for t in totals)
+    pairs = values.mapInPandas(pair_sums, schema).groupBy("a", "b").agg(*[F.sum(t).alias(t) for t in totals])
+    spread = {c: F.col(c * 2) - F.col(c) * F.col(c) / F.col("n") for c in "xy"}
+    varies = (F.col("n") > 0) & (spread["x"] > 1e-14 * F.col("xx")) & (spread["y"] > 1e-14 * F.col("yy"))
+    r = (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / F.sqrt(spread["x"]) / F.sqrt(spread["y"])
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    found = pairs.select("a", "b", F.when(varies, r).alias("correlation"))
+    names = F.array(*map(F.lit, cols))
+    cells = df.sparkSession.range(len(cols) ** 2).select((F.col("id") / len(cols)).cast("int").alias("i"), (F.col("id") % len(cols)).cast("int").alias("j"))
+    return (
+        cells.select("i", "j", F.least("i", "j").alias("a"), F.greatest("i", "j").alias("b"))
+        .join(found, ["a", "b"], "left")
+        .select(F.get(names, "i").alias("column_a"), F.get(names, "j").alias("column_b"), "correlation")
+    )
 
 
 def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
