@@ -16,8 +16,8 @@ SIGNATURES = 32
 KMER_WORDS = 2
 #: A word piece is a word or, in longer words and text without spaces, eight characters of it.
 PIECE = r"\S{1,8}"
-#: The low bits of a selected value hold the k-mer's position in the text.
-POSITION_BITS = 24
+#: The low bits of a selected value hold the k-mer's position in the text; an array has no later one.
+POSITION_BITS = 31
 LOW = (1 << POSITION_BITS) - 1
 ORDERS = tuple(int(x) & ~LOW for x in np.random.default_rng(11).integers(-(2**63), 2**63, SIGNATURES))
 DIGITS = 4
@@ -35,9 +35,8 @@ def order_minhash(texts: DataFrame, keys: list[str], text: str = "text") -> Data
     hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("pieces", at, KMER_WORDS)))
     kmers = pieces.select(*keys, F.posexplode(hashes).alias("position", "kmer"))
     occurrence = F.row_number().over(Window.partitionBy(*keys, "kmer").orderBy("position"))
-    position = F.least("position", F.lit(LOW)).cast("long")
     numbered = kmers.select(
-        *keys, F.xxhash64("kmer", occurrence).bitwiseAND(F.lit(~LOW)).bitwiseOR(position).alias("element")
+        *keys, F.xxhash64("kmer", occurrence).bitwiseAND(F.lit(~LOW)).bitwiseOR(F.col("position").cast("long")).alias("element")
     )
     least = [F.min(F.col("element").bitwiseXOR(F.lit(order))).alias(f"least_{i}") for i, order in enumerate(ORDERS)]
     selected = numbered.groupBy(*keys).agg(*least)
