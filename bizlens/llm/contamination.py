@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -20,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm.common import stored
+
 #: Characters of scripts without spaces between words: each counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
@@ -75,17 +76,20 @@ def find_passages(
     nothing.  A column named passages is replaced.
 
     Items travel to the tasks in blocks of about ``block_chars`` characters, and
-    each block is held against all documents.
+    each block is held against all documents.  Between blocks the documents are written
+    to shared storage, so only one block is ever held in memory.
     """
     items = benchmark.select("item_id", "text").dropna().distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
-    found = []
+    found = documents.withColumn("passages", F.array().cast(MATCHES))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
-        found.append(_passages("text", _index(part, least_score, least_words)))
-    nothing = F.array().cast(MATCHES)
-    return documents.withColumn("passages", reduce(lambda a, b: F.concat(a, b), found, nothing) if found else nothing)
+        more = _passages("text", _index(part, least_score, least_words))
+        found = found.withColumn("passages", F.concat("passages", more))
+        if block + 1 < blocks:
+            found = stored(found, "benchmark-passages")
+    return found
 
 
 def _index(items: pd.DataFrame, least_score: float, least_words: int) -> ItemIndex:
