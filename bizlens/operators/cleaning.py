@@ -1,8 +1,8 @@
-"""Projections, filters and cleaning steps."""
+"""Filters and cleaning steps."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +19,6 @@ CLEAN_LINE_COLUMNS = [
 ]
 
 
-def project(
-    df: DataFrame,
-    keep: Sequence[str] | None = None,
-    drop: Iterable[str] = (),
-    rename: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Select ``keep`` (all when None), drop names (absent names ignored), rename."""
-    out = df.select(*keep) if keep is not None else df
-    present = [c for c in drop if c in out.columns]
-    if present:
-        out = out.drop(*present)
-    if rename:
-        out = out.withColumnsRenamed({k: v for k, v in rename.items() if k in out.columns})
-    return out
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    return df.filter(F.col(col) == F.lit(value))
-
-
 def filter_in(df: DataFrame, members: Mapping[str, Sequence]) -> DataFrame:
     """AND of membership tests; an empty list keeps nothing."""
     cond: Column = F.lit(True)
@@ -48,18 +28,6 @@ def filter_in(df: DataFrame, members: Mapping[str, Sequence]) -> DataFrame:
     return df.filter(cond)
 
 
-def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
-
-
-def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
-def fill_constant(df: DataFrame, value=0, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.fillna(value, subset=list(subset) if subset else None)
-
-
 def normalize_text(c: str | Column) -> Column:
     """Trimmed, lower-cased text; case and surrounding white space stop mattering."""
     col = F.col(c) if isinstance(c, str) else c
@@ -71,14 +39,6 @@ def restrict_to(c: Column, allowed: Sequence[str]) -> Column:
     return F.when(c.isin(list(allowed)), c)
 
 
-def map_values(df: DataFrame, col: str, mapping: Mapping, out: str | None = None) -> DataFrame:
-    """Recode values through a literal lookup; unmapped values become null."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return df.withColumn(out or col, F.try_element_at(F.create_map(*pairs), F.col(col)))
-
-
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Means of numeric columns in one aggregate pass (a single bounded row)."""
     if not cols:
@@ -87,27 +47,6 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     return {c: row[c] for c in cols}
 
 
-def impute_mean(
-    df: DataFrame,
-    cols: Sequence[str],
-    fit_on: DataFrame | None = None,
-    means: Mapping[str, float | None] | None = None,
-) -> DataFrame:
-    """Numeric nulls (and NaN) become the column mean; the columns become double.
-
-    Means come from ``fit_on`` when given (for example the training rows), so
-    the same statistics can be applied to rows scored later.
-    """
-    if means is None:
-        means = column_means(fit_on if fit_on is not None else df, cols)
-    return df.withColumns(
-        {
-            c: F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(means[c]).cast("double"))
-            for c in cols
-        }
-    )
-
-
 def column_modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
     """Most frequent non-null value per column, ties to the smallest value."""
     if not cols:

@@ -47,14 +47,6 @@ def one_hot(df: DataFrame, levels: Mapping[str, Sequence[str]], drop_first: bool
     return out if keep_source else out.drop(*levels.keys())
 
 
-def observed_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Distinct non-null values per text column, from one bounded aggregate."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.collect_set(c).alias(c) for c in cols]).first()
-    return {c: sorted(row[c]) for c in cols}
-
-
 def scaling_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Mean and population std per column, one aggregate pass."""
     row = df.agg(

@@ -1,5 +1,4 @@
-"""Report-shaping operators: ordering, previews, pairing predictions with
-actuals, and laying out forecasts."""
+"""Report-shaping operators: ordering reports and laying out forecasts."""
 
 from __future__ import annotations
 
@@ -15,17 +14,6 @@ def sort_by(df: DataFrame, cols: Sequence[str], ascending: bool | Sequence[bool]
     return df.orderBy(*[F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in zip(cols, flags)])
 
 
-def preview(df: DataFrame, n: int, order_by: Sequence[str], tail: bool = False) -> DataFrame:
-    """First (or last) ``n`` rows by an explicit order; planned as a bounded top-n."""
-    order = [F.col(c).desc_nulls_last() if tail else F.col(c).asc_nulls_last() for c in order_by]
-    return df.orderBy(*order).limit(n)
-
-
-def actual_vs_predicted(actual: DataFrame, predicted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Pair observations with predictions on their row id or (keys, period)."""
-    return actual.join(predicted, list(on), "inner")
-
-
 def history_with_forecast(history: DataFrame, forecast: DataFrame, keys: Sequence[str], period: str, value: str, forecast_value: str) -> DataFrame:
     """Actual rows followed by forecast rows, tagged by kind, in one long table."""
     actual = history.select(*keys, F.col(period).alias("period"), F.lit("Actual").alias("kind"), F.col(value).alias("value"))

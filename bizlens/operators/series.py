@@ -112,12 +112,6 @@ def rolling_mean(
     return ts.withColumn(out, _framed(F.avg(value), keys, period, 1 - n - shift, -shift, value, n))
 
 
-def rolling_std(ts: DataFrame, keys: Sequence[str], period: str, value: str, n: int, out: str | None = None) -> DataFrame:
-    """Trailing sample standard deviation over ``n`` rows including the current one."""
-    out = out or f"std_{n}"
-    return ts.withColumn(out, _framed(F.stddev_samp(value), keys, period, 1 - n, 0, value, n))
-
-
 def rolling_zscore(
     ts: DataFrame,
     keys: Sequence[str],
