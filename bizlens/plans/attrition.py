@@ -25,6 +25,8 @@ from bizlens.plans.registry import input_fingerprint, kept_model, kept_values
 from bizlens.plans.workspace import ensure_checkpoint_dir, new_run_dir
 from bizlens.sources.tables import read_table, table_path
 
+#: Settings of the risk model; kept models are found by them.
+LOGISTIC = {"c": 1.0, "max_iter": 1000}
 CONSTANT_COLUMNS = ["employee_count", "over18", "standard_hours"]
 NUMERIC = [
     "age", "distance_from_home", "education", "environment_satisfaction", "job_level", "job_satisfaction",
@@ -225,11 +227,11 @@ def prepared_split(spark: SparkSession, tables_dir: str, seed: int = 42):
 
 def fit_logistic(train: DataFrame):
     weighted = add_balanced_weights(train, "label")
-    return models.fit_logistic(weighted, FEATURES, "label", weight="weight", c=1.0, max_iter=1000)
+    return models.fit_logistic(weighted, FEATURES, "label", weight="weight", **LOGISTIC)
 
 
 def input_key(spark: SparkSession, tables_dir: str) -> str:
-    return input_fingerprint(spark, [table_path(tables_dir, "employees")], FEATURES)
+    return input_fingerprint(spark, [table_path(tables_dir, "employees")], FEATURES, LOGISTIC)
 
 
 def risk_model(spark: SparkSession, tables_dir: str):
@@ -254,7 +256,7 @@ def attrition_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = data.filter(F.col("split") == "test")
     weighted = add_balanced_weights(train, "label")
     fitted = {
-        "logistic": models.fit_logistic(weighted, FEATURES, "label", weight="weight"),
+        "logistic": models.fit_logistic(weighted, FEATURES, "label", weight="weight", **LOGISTIC),
         "random_forest": models.fit_forest_classifier(weighted, FEATURES, "label", weight="weight"),
         "gradient_boosting": models.fit_boosted_classifier(train, FEATURES, "label"),
     }
