@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -63,16 +62,6 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str, weight:
     return lr.fit(assemble(train, features))
 
 
-def fit_forest_classifier(train: DataFrame, features: Sequence[str], label: str, weight: str | None = None, trees: int = 100, seed: int = 42, max_depth: int = MAX_TREE_DEPTH):
-    """Weighted random forest, Gini impurity, square-root features per split."""
-    rf = RandomForestClassifier(
-        featuresCol=VECTOR, labelCol=label, weightCol=weight, numTrees=trees, featureSubsetStrategy="sqrt",
-        impurity="gini", maxDepth=max_depth, maxBins=32, seed=seed,
-        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
-    )
-    return rf.fit(assemble(train, features))
-
-
 def fit_boosted_classifier(train: DataFrame, features: Sequence[str], label: str, rounds: int = 100, rate: float = 0.1, depth: int = 3, seed: int = 42):
     """Unweighted gradient-boosted trees (logistic loss)."""
     gbt = GBTClassifier(

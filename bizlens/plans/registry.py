@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizlens.operators.forests import Forest
 from bizlens.plans.workspace import shared_root
 
 
@@ -80,3 +82,14 @@ def kept_model(spark: SparkSession, name: str, fingerprint: str, loader, fit: Ca
     model = fit()
     model.write().overwrite().save(path)
     return model
+
+
+def kept_forest(spark: SparkSession, name: str, fingerprint: str, fit: Callable[[], Forest], refit: bool = False) -> Forest:
+    """Load the newest forest ``name`` for ``fingerprint`` (unless ``refit``), else fit one and keep it."""
+    path = _kept_path(spark, name, fingerprint)
+    kept = [] if refit else [n for n in folder_names(spark, path) if exists(spark, f"{path}/{n}/tops/_SUCCESS")]
+    newest = max(kept, default=None)
+    if newest is None:
+        newest = f"{time.time_ns():020d}"
+        fit().save(f"{path}/{newest}")
+    return Forest.load(spark, f"{path}/{newest}")
