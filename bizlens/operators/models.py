@@ -1,4 +1,4 @@
-"""Supervised models on MLlib, configured to the estimators the analyses use.
+"""Supervised models on MLlib (forests: :mod:`bizlens.operators.forests`), configured to the estimators the analyses use.
 
 Features stay plain numeric columns; a vector is assembled only inside the
 fit and scoring calls.
@@ -8,23 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VECTOR = "_features"
+from bizlens.operators.forests import Forest
 
-# MLlib's deepest tree; used where the analysis grows trees without a depth limit.
-MAX_TREE_DEPTH = 30
-# Per-executor memory for node statistics: deep trees split many nodes per pass
-# instead of one pass per small group of nodes.
-TREE_MEMORY_MB = 2048
+VECTOR = "_features"
 
 
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -37,16 +30,6 @@ def fit_linear(train: DataFrame, features: Sequence[str], target: str):
     return lr.fit(assemble(train, features))
 
 
-def fit_forest_regressor(train: DataFrame, features: Sequence[str], target: str, trees: int = 100, seed: int = 42, max_depth: int = MAX_TREE_DEPTH):
-    """Bagged regression trees considering every feature at each split."""
-    rf = RandomForestRegressor(
-        featuresCol=VECTOR, labelCol=target, numTrees=trees, featureSubsetStrategy="all",
-        maxDepth=max_depth, minInstancesPerNode=1, maxBins=32, seed=seed, subsamplingRate=1.0, bootstrap=True,
-        maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
-    )
-    return rf.fit(assemble(train, features))
-
-
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str, weight: str | None = None, c: float = 1.0, max_iter: int = 1000):
     """L2 logistic regression with penalty strength ``c`` on the summed loss.
 
@@ -72,6 +55,8 @@ def fit_boosted_classifier(train: DataFrame, features: Sequence[str], label: str
 
 
 def predict_value(model, df: DataFrame, features: Sequence[str], out: str = "prediction") -> DataFrame:
+    if isinstance(model, Forest):
+        return model.predict(df, out)
     scored = model.transform(assemble(df, features))
     return scored.withColumnRenamed("prediction", out).drop(VECTOR)
 
