@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from bizlens.operators.forests import Forest, fit_forest
+from bizlens.plans import housing
 
 
 @pytest.mark.parametrize("per_split", [None, 2])
@@ -31,3 +34,13 @@ def test_forest_grown_in_pieces(spark, tmp_path, per_split):
         assert all(len(top) == 1 for top in whole.tops)
         assert {r.id: pytest.approx(r.p) for r in whole.predict(df, "p").collect()} == {i: r.p for i, r in got.items()}
         assert whole.importances() == pytest.approx(shares)
+
+
+def test_importance_reads_the_kept_forest(spark, data_root, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    forest = housing.fit_price_models(spark, tables)[2]["random_forest"]
+    monkeypatch.setattr(housing, "fit_forest", None)
+    shares = dict(zip(housing.FEATURES, forest.importances(), strict=True))
+    assert sum(shares.values()) == pytest.approx(1)
+    ranked = housing.housing_feature_importance(spark, tables).collect()
+    assert {r.feature: r.importance for r in ranked} == pytest.approx(dict(sorted(shares.items(), key=lambda s: -s[1])[:10]))
