@@ -44,3 +44,12 @@ def test_importance_reads_the_kept_forest(spark, data_root, monkeypatch):
     assert sum(shares.values()) == pytest.approx(1)
     ranked = housing.housing_feature_importance(spark, tables).collect()
     assert {r.feature: r.importance for r in ranked} == pytest.approx(dict(sorted(shares.items(), key=lambda s: -s[1])[:10]))
+
+
+def test_listings_scored_by_a_forest_of_many_parts(spark, data_root):
+    homes = housing.feature_table(spark, os.path.join(data_root, "sf0.001"))
+    forest = fit_forest(homes, "home_id", housing.FEATURES, "price", trees=2, group_rows=60)
+    assert all(len(top) > 1 for top in forest.tops)
+    scores = housing.models.predict_value(forest, homes, housing.FEATURES, "p").select("home_id", "price", "p").toPandas()
+    assert sorted(scores.home_id) == sorted(r.home_id for r in homes.collect()) and scores.p.notna().all()
+    assert ((scores.p - scores.price) ** 2).mean() < scores.price.var()
