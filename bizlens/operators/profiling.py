@@ -103,10 +103,12 @@ def missing_report(df: DataFrame, table_name: str) -> DataFrame:
 def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
     """Rows that repeat another row exactly (a row present k times adds k - 1).
 
-    Grouping treats nulls as equal and normalises NaN, so both compare equal.
-    One shuffle: the partial aggregate collapses repeats before the exchange.
+    Nulls compare equal to nulls and NaN to NaN.  Rows are told apart by 128 bits of
+    hash, so that tasks needn't hold whole rows: among a billion rows, the chance that
+    two different ones count as equal is below 1 in 10^20.
     """
-    groups = df.groupBy(*df.columns).count()
+    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    groups = df.groupBy(*[F.xxhash64(F.lit(half), *values) for half in ("first", "second")]).count()
     return groups.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("duplicate_rows"),

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame
 
+from bizlens.operators.profiling import duplicate_count
 from bizlens.plans import attrition
 
 
@@ -16,3 +17,11 @@ def plan(df: DataFrame) -> str:
 def test_split_of_employees_joins_nothing(spark, data_root):
     data, _, _ = attrition.prepared_split(spark, os.path.join(data_root, "sf0.001"))
     assert "Join" not in plan(data) and {r.split for r in data.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_repeats_are_counted_without_holding_rows(spark):
+    nan = float("nan")
+    rows = [("a", None, nan), ("a", None, nan), (None, "a", nan), ("a", "", 0.0), ("a", "", -0.0), ("A", "", 0.0), ("a ", "", 0.0)]
+    counts = duplicate_count(spark.createDataFrame(rows, "one string, two string, x double"), "t")
+    assert tuple(counts.first()) == ("t", 7, 2, 5)
+    assert "keys=[one" not in plan(counts)
