@@ -51,8 +51,9 @@ def batch_key(lines: DataFrame, hours: int = 24) -> DataFrame:
 def upsert_batches(target_dir: str, batches: DataFrame) -> None:
     """Merge one or more tagged batches, whole or in part, into the target table.
 
-    Lines are cleaned per batch (exact repeats once, unparseable order dates left
-    out).  Batches whose very lines were applied before are passed over.
+    Lines are cleaned (unparseable order dates left out) and stored without a shuffle;
+    repeats go when lines are merged.  Batches whose very lines were applied before are
+    passed over.
     """
     spark = batches.sparkSession
     parts = live_parts(spark, target_dir)
@@ -114,7 +115,10 @@ def live_parts(spark: SparkSession, target_dir: str) -> list[Part]:
 
 
 def _stored_lines(batches: DataFrame, number: int) -> DataFrame:
-    return clean_order_lines(batches, keys=[BATCH_COLUMN]).withColumn(DELIVERY_COLUMN, F.lit(number)).select("row_id", *_LINE)
+    lines = clean_order_lines(batches, keys=[BATCH_COLUMN], repeats=True)
+    # Minus zero becomes zero, as where repeats are removed.
+    lines = lines.withColumns({c: F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)) for c in ("sales", "discount", "profit")})
+    return lines.withColumn(DELIVERY_COLUMN, F.lit(number)).select("row_id", *_LINE)
 
 
 def _stored_schema(spark: SparkSession) -> StructType:
@@ -170,12 +174,10 @@ def sales_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The days of one year share a write; each is still a batch of its own.
     """
-    feed, target = new_run_dir(spark, "sales_incremental_merge-feed"), new_run_dir(spark, "sales_incremental_merge")
+    target = new_run_dir(spark, "sales_incremental_merge")
     lines = batch_key(read_table(spark, tables_dir, "order_lines"))
-    lines = lines.withColumn("ingested_year", F.substring(BATCH_COLUMN, 1, 4))
-    lines.repartitionByRange("ingested_at").write.partitionBy("ingested_year").parquet(feed)
-    lines = spark.read.schema(lines.schema).parquet(feed)
-    for year in sorted(name.split("=")[1] for name in folder_names(spark, feed) if "=" in name):
-        upsert_batches(target, lines.filter(F.col("ingested_year") == F.lit(year)).drop("ingested_year"))
+    year = F.substring(BATCH_COLUMN, 1, 4)
+    for r in sorted(lines.select(year.alias("year")).distinct().collect()):
+        upsert_batches(target, lines.filter(year == F.lit(r["year"])))
     compact(spark, target)
     return read_merged(spark, target)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from bizlens.operators.profiling import duplicate_count
 from bizlens.plans import attrition
+from bizlens.sources.tables import ORDER_LINES_SCHEMA
+from bizlens.streaming import merge
 
 
 def plan(df: DataFrame) -> str:
@@ -25,3 +28,10 @@ def test_repeats_are_counted_without_holding_rows(spark):
     counts = duplicate_count(spark.createDataFrame(rows, "one string, two string, x double"), "t")
     assert tuple(counts.first()) == ("t", 7, 2, 5)
     assert "keys=[one" not in plan(counts)
+
+
+def test_deliveries_are_stored_without_a_shuffle(spark):
+    line = {"row_id": 1, "order_date": "3/1/2017", "profit": -0.0, "ingested_at": datetime(2017, 1, 4)}
+    lines = spark.createDataFrame([tuple(line.get(c) for c in ORDER_LINES_SCHEMA.names)], ORDER_LINES_SCHEMA)
+    stored = merge._stored_lines(merge.batch_key(lines), 1)
+    assert "Exchange" not in plan(stored) and str(stored.first().profit) == "0.0"
