@@ -239,17 +239,14 @@ def _sums(x: np.ndarray, node: np.ndarray, values: Sequence[np.ndarray], k: int,
 
 def _best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best cut through one feature, and by how much it lowers the weighted variance (0: not at all)."""
-    total = sums.sum(2, keepdims=True)
-    left = sums.cumsum(2)[:, :, :-1]
+    total, left = sums.sum(2, keepdims=True), sums.cumsum(2)
     right = total - left
-    # A side without rows may have a weight of rounding errors.
-    least = 1e-9 * total[0]
-    both = (left[0] > least) & (right[0] > least)
-    parts = np.zeros_like(left[0])
-    for w, s in (left, right):
-        parts += np.divide(s * s, w, out=np.zeros_like(s), where=both)
-    gain = parts - total[1] ** 2 / total[0]
-    gain[~both | (gain <= 1e-10 * parts)] = 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parts = left[1] * left[1] / left[0] + right[1] * right[1] / right[0]
+        gain = parts - total[1] ** 2 / total[0]
+        # A side without rows may have a weight of rounding errors.
+        good = (np.minimum(left[0], right[0]) > 1e-9 * total[0]) & (gain > 1e-10 * parts)
+    gain[~good] = 0
     cut = gain.argmax(1)
     return cut, gain[np.arange(len(cut)), cut]
 
@@ -262,42 +259,60 @@ def _chosen(random: np.random.Generator, k: int, features: int, per_split: int |
     return drawn <= np.partition(drawn, per_split - 1, axis=1)[:, per_split - 1 : per_split]
 
 
+def _best_splits(x: np.ndarray, w: np.ndarray, s: np.ndarray, node: np.ndarray, chosen: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node the largest impurity decrease (0: none), with its feature and cut."""
+    k = len(chosen)
+    best, feature, cut = np.zeros(k), np.zeros(k, np.int64), np.zeros(k, np.int64)
+    for f, width in enumerate(widths):
+        use = np.flatnonzero(chosen[:, f])
+        if width < 2 or not len(use):
+            continue
+        if len(use) == k:
+            sums = _sums(x[f], node, (w, s), k, width)
+        else:
+            place = np.full(k, -1)
+            place[use] = np.arange(len(use))
+            rows = np.flatnonzero(chosen[node, f])
+            sums = _sums(x[f, rows], place[node[rows]], (w[rows], s[rows]), len(use), width)
+        cuts, gain = _best_cuts(sums)
+        better = gain > best[use]
+        won = use[better]
+        best[won], feature[won], cut[won] = gain[better], f, cuts[better]
+    return best, feature, cut
+
+
 def _grow(x: np.ndarray, w: np.ndarray, s: np.ndarray, widths: Sequence[int], per_split: int | None, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """A tree over all rows, grown level by level, and each feature's impurity decrease.
 
     ``x`` has a line of bins for each feature, ``s`` the weighted targets.
     """
     levels, gains = [], np.zeros(len(widths))
-    node, k, size = np.zeros(len(w), np.int64), 1, 1
+    # Equal for rows with equal bins.
+    kind = np.unique(np.ascontiguousarray(x.T).view(f"V{len(x)}"), return_inverse=True)[1].ravel()
+    rows, node, k, size = np.arange(len(w)), np.zeros(len(w), np.int64), 1, 0
     while k:
         level = np.zeros(k, NODE)
         level["value"] = np.bincount(node, s, k) / np.bincount(node, w, k)
-        best, chosen = np.zeros(k), _chosen(random, k, len(widths), per_split)
-        for f, width in enumerate(widths):
-            use = np.flatnonzero(chosen[:, f])
-            if width < 2 or not len(use):
-                continue
-            if len(use) == k:
-                sums = _sums(x[f], node, (w, s), k, width)
-            else:
-                place = np.full(k, -1)
-                place[use] = np.arange(len(use))
-                rows = np.flatnonzero(chosen[node, f])
-                sums = _sums(x[f, rows], place[node[rows]], (w[rows], s[rows]), len(use), width)
-            cut, gain = _best_cuts(sums)
-            better = gain > best[use]
-            won = use[better]
-            best[won], level["feature"][won], level["cut"][won] = gain[better], f, cut[better]
+        levels.append(level)
+        size += k
+        # About half of all nodes hold rows of one kind, which no split parts.
+        first, mixed = np.zeros(k, np.int64), np.zeros(k, bool)
+        first[node] = kind
+        mixed[node[kind != first[node]]] = True
+        chosen = _chosen(random, k, len(widths), per_split)[mixed]
+        use, going = np.flatnonzero(mixed), np.flatnonzero(mixed[node])
+        node, k = (np.cumsum(mixed) - 1)[node[going]], len(use)
+        x, w, s, kind = x[:, rows[going]], w[going], s[going], kind[going]
+        best, feature, cut = _best_splits(x, w, s, node, chosen, widths)
         split = best > 0
         place = np.cumsum(split) - 1
-        level["child"][split] = size + 2 * place[split]
-        gains += np.bincount(level["feature"][split], best[split], len(widths))
-        levels.append(level)
+        level["feature"][use], level["cut"][use] = feature, cut
+        level["child"][use[split]] = size + 2 * place[split]
+        gains += np.bincount(feature[split], best[split], len(widths))
         rows = np.flatnonzero(split[node])
-        x, node, w, s = x[:, rows], node[rows], w[rows], s[rows]
-        right = x[level["feature"][node], np.arange(len(rows))] > level["cut"][node]
+        node, w, s, kind = node[rows], w[rows], s[rows], kind[rows]
+        right = x[feature[node], rows] > cut[node]
         node, k = 2 * place[node] + right, 2 * int(split.sum())
-        size += k
     return np.concatenate(levels), gains
 
 

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from bizlens.operators import forests
 from bizlens.operators.forests import Forest, fit_forest
 from bizlens.plans import housing
 
@@ -53,3 +54,19 @@ def test_listings_scored_by_a_forest_of_many_parts(spark, data_root):
     scores = housing.models.predict_value(forest, homes, housing.FEATURES, "p").select("home_id", "price", "p").toPandas()
     assert sorted(scores.home_id) == sorted(r.home_id for r in homes.collect()) and scores.p.notna().all()
     assert ((scores.p - scores.price) ** 2).mean() < scores.price.var()
+
+
+def test_rows_of_one_kind_are_not_searched_for_splits(monkeypatch):
+    searched, best_splits = [], forests._best_splits
+
+    def counted(x, w, s, node, chosen, widths):
+        searched.append(len(chosen))
+        return best_splits(x, w, s, node, chosen, widths)
+
+    monkeypatch.setattr(forests, "_best_splits", counted)
+    x = np.repeat(np.arange(8, dtype=np.uint8), 5)[None]
+    target = np.arange(40.0) ** 2
+    nodes, gains = forests._grow(x, np.ones(40), target, [8], None, np.random.default_rng(1))
+    assert len(nodes) == 15 and sum(searched) == 7 == (nodes["child"] > 0).sum() and gains[0] > 0
+    found = nodes["value"][forests._reached(x.T, nodes)]
+    assert found == pytest.approx(np.repeat(target.reshape(8, 5).mean(1), 5))
