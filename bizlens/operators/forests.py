@@ -97,8 +97,9 @@ class Forest(NamedTuple):
                 total[np.frombuffer(piece.rows, "<i4")] += np.frombuffer(piece.bins, "<f8")
             return pd.DataFrame({"_bins": _texts(x), out: total / trees})
 
-        # Sorted, so that a repeated task makes the same blocks.
-        distinct = df.select("_bins").distinct().sortWithinPartitions("_bins")
+        # Spread evenly, since every row visits all trees; sorted, so that a repeated task makes the same blocks.
+        spread = self.below.sparkSession.sparkContext.defaultParallelism
+        distinct = df.select("_bins").distinct().repartition(spread, "_bins").sortWithinPartitions("_bins")
         pieces = distinct.mapInPandas(deal, "tree int, node long, block long, rows binary, bins binary")
         parts = _parts(self.below.sparkSession, tops)
         keys = ["tree", "node"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -70,3 +71,12 @@ def test_rows_of_one_kind_are_not_searched_for_splits(monkeypatch):
     assert len(nodes) == 15 and sum(searched) == 7 == (nodes["child"] > 0).sum() and gains[0] > 0
     found = nodes["value"][forests._reached(x.T, nodes)]
     assert found == pytest.approx(np.repeat(target.reshape(8, 5).mean(1), 5))
+
+
+def test_scoring_is_spread_over_all_tasks(spark, capsys):
+    df = spark.createDataFrame([(i, i % 9, float(i % 9)) for i in range(50)], "id int, x int, y double")
+    scored = fit_forest(df, "id", ["x"], "y", trees=2).predict(df, "p")
+    scored.explain()
+    # However small the rows are, they aren't brought together in a few tasks.
+    assert re.search(r"hashpartitioning\(_bins#\d+, \d+\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert scored.count() == 50
