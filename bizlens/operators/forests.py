@@ -252,11 +252,13 @@ def _best_cuts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return cut, gain[np.arange(len(cut)), cut]
 
 
-def _chosen(random: np.random.Generator, k: int, features: int, per_split: int | None) -> np.ndarray:
+def _chosen(random: np.random.Generator, k: int, widths: Sequence[int], per_split: int | None) -> np.ndarray:
     """Which features each of ``k`` nodes may split on."""
-    if per_split is None or per_split >= features:
-        return np.ones((k, features), bool)
-    drawn = random.random((k, features))
+    if per_split is None or per_split >= len(widths):
+        return np.ones((k, len(widths)), bool)
+    drawn = random.random((k, len(widths)))
+    # A feature with one value for all rows parts nothing, so it mustn't take another's place.
+    drawn[:, np.array(widths) < 2] = 1
     return drawn <= np.partition(drawn, per_split - 1, axis=1)[:, per_split - 1 : per_split]
 
 
@@ -300,7 +302,7 @@ def _grow(x: np.ndarray, w: np.ndarray, s: np.ndarray, widths: Sequence[int], pe
         first, mixed = np.zeros(k, np.int64), np.zeros(k, bool)
         first[node] = kind
         mixed[node[kind != first[node]]] = True
-        chosen = _chosen(random, k, len(widths), per_split)[mixed]
+        chosen = _chosen(random, k, widths, per_split)[mixed]
         use, going = np.flatnonzero(mixed), np.flatnonzero(mixed[node])
         node, k = (np.cumsum(mixed) - 1)[node[going]], len(use)
         x, w, s, kind = x[:, rows[going]], w[going], s[going], kind[going]
@@ -343,7 +345,7 @@ def _grow_tops(rows: DataFrame, widths: Sequence[int], per_split: int | None, tr
         # Sorted, so that rounding doesn't depend on the order of arrival.
         total = np.sort(np.stack(parts["sums"]), axis=0).sum(0).reshape(2, 1, -1)
         best = (0.0, 0, 0)
-        chosen = _chosen(np.random.default_rng([seed, tree, node, 1]), 1, len(widths), per_split)[0]
+        chosen = _chosen(np.random.default_rng([seed, tree, node, 1]), 1, widths, per_split)[0]
         for f, part in enumerate(np.split(total, np.cumsum(widths)[:-1], axis=2)):
             if chosen[f] and widths[f] > 1:
                 cut, gain = _best_cuts(part)
